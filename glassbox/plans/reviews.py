@@ -90,10 +90,14 @@ def remove_negations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inject_typos(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Keyed random adjacent-character swaps in longer tokens."""
-    noisy, n_tok, n_chg = rewrite.inject_typos(F.col("text"), F.col("review_id"), seed=seed)
-    rev = _reviews(spark, tables_dir)
-    return distinct_by_key(rev.select("review_id", noisy.alias("noisy"), n_tok.alias("n_tokens"),
-                                      n_chg.alias("n_changed")), "review_id")
+    rev = distinct_by_key(_reviews(spark, tables_dir).select("review_id", "text"), "review_id")
+    toks = rev.select("review_id", text.tokens("text").alias("toks"))
+    noisy = toks.select("review_id", "toks", rewrite.typo_tokens(
+        F.col("toks"), F.col("review_id"), seed=seed).alias("out"))
+    return noisy.select("review_id", F.array_join("out", " ").alias("noisy"),
+                        F.size("toks").alias("n_tokens"),
+                        F.when(F.col("toks").isNotNull(),
+                               rewrite.count_changed(F.col("toks"), F.col("out"))).alias("n_changed"))
 
 
 # ---------------------------------------------------------------- profiles
