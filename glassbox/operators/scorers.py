@@ -21,10 +21,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions.text import tokens, truncate
+from glassbox.session import ship_package
 
 TEXT_SCORE_TYPE = "struct<z:int,label:string,confidence:double,p_positive:double>"
 
@@ -95,6 +96,7 @@ class BatchTextScorer:
 
     def score(self, text) -> Column:
         predict = self.predict
+        ship_package(SparkSession.active())
 
         @F.pandas_udf(TEXT_SCORE_TYPE)
         def _score(texts: pd.Series) -> pd.DataFrame:
@@ -185,8 +187,14 @@ class CubicTensorScorer:
     ``sum(w_j x_j + x_j^3)`` and class 0 is its negation; the class-1
     gradient is ``w_j + 3 x_j^2``. The cubic term makes integration rules
     distinguishable, which a linear model cannot do.
+
+    ``logit1``/``logits`` are Spark expressions; ``logits_np`` and
+    ``gradient_np`` are the batch callbacks used inside Arrow batches, with
+    the same signature a user's own differentiable model would provide.
     """
 
+    n_classes = 2
+
     @staticmethod
     def weight(j: Column) -> Column:
         return (j % 5 - 2).cast("double") / 2.0
@@ -199,7 +207,19 @@ class CubicTensorScorer:
         l1 = self.logit1(x)
         return F.array(-l1, l1)
 
-    def gradient(self, x: Column, target: Column) -> Column:
-        """Gradient of the target class logit at ``x``."""
-        sign = F.when(target == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.transform(x, lambda v, j: sign * (self.weight(j) + 3.0 * v * v))
+    @staticmethod
+    def _w(d: int):
+        import numpy as np
+        return ((np.arange(d) % 5) - 2) / 2.0
+
+    def logits_np(self, X):
+        import numpy as np
+        l1 = X @ self._w(X.shape[1]) + (X ** 3).sum(axis=1)
+        return np.stack([-l1, l1], axis=1)
+
+    def gradient_np(self, X, target):
+        """Gradient of the target-class logit at each row of ``X``."""
+        import numpy as np
+        g = self._w(X.shape[1])[None, :] + 3.0 * X * X
+        sign = np.where(np.asarray(target) == 1, 1.0, -1.0)
+        return g * sign[:, None]

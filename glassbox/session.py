@@ -59,3 +59,40 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``glassbox`` importable by Python workers of this session.
+
+    Operators that run Python on executors (pandas UDFs, grouped maps) call
+    this once per session. Installed packages need nothing; otherwise the
+    package is zipped and added with ``addPyFile``, which Spark distributes
+    to every executor.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    site = importlib.util.find_spec("glassbox")
+    if site is not None and "site-packages" in (site.origin or ""):
+        _SHIPPED.add(key)
+        return
+    out_dir = tempfile.mkdtemp(prefix="glassbox-pkg-")
+    archive = os.path.join(out_dir, "glassbox.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
