@@ -231,3 +231,32 @@ def typo_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
     clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
     noises = {"typos": lambda t, rid: rewrite.inject_typos(t, rid, seed=seed)[0]}
     return perturb.robustness_sweep(clean, audit_text_scorer(), "review_id", "text", noises)
+
+
+# ---------------------------------------------------------------- local surrogates
+
+def text_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int = 100,
+                       seed: int = SEED) -> DataFrame:
+    """One hundred word-deletion variants of every clean review, with weights."""
+    from glassbox.operators import surrogate
+    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    nb = surrogate.text_neighbourhood(clean, "review_id", "text", num_samples, 512, seed)
+    return nb.select(F.col("id").alias("review_id"), "sample", "mask", "n_kept", "text", "weight")
+
+
+def lime_text(spark: SparkSession, tables_dir: str, num_samples: int = 100, seed: int = SEED) -> DataFrame:
+    """Word weights explaining the audit scorer's label of every clean review."""
+    from glassbox.operators import surrogate
+    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    out = surrogate.lime_text(clean, audit_text_scorer(), "review_id", "text", num_samples, 10, 512, seed)
+    return out.withColumnRenamed("id", "review_id").withColumnRenamed("feature", "word")
+
+
+def review_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all reviews to CSV with header and quoting, read them back with the schema."""
+    from glassbox.session import fresh_dir
+    from glassbox.sources import csv as csv_io
+    out = out_dir or fresh_dir(spark, "reviews-csv")
+    rev = _reviews(spark, tables_dir)
+    csv_io.write_csv(rev, out)
+    return csv_io.read_csv(spark, out, rev.schema)
