@@ -19,21 +19,27 @@ OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
 
+# NULL is written as an empty unquoted field and the empty string as "".
+WRITE_ONLY = {"nullValue": "", "emptyValue": '""'}
+
+# The reader turns an empty unquoted field into NULL by itself. Its
+# nullValue must differ from "", or a quoted empty field would also become
+# NULL; a lone NUL character is the value it then maps to NULL instead.
+READ_ONLY = {"nullValue": "\u0000"}
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    (df.write.mode(mode).options(**OPTIONS)
+    (df.write.mode(mode).options(**OPTIONS).options(**WRITE_ONLY)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("lineSep", "\n").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    return (spark.read.schema(schema).options(**OPTIONS).option("sep", sep)
+    return (spark.read.schema(schema).options(**OPTIONS).options(**READ_ONLY).option("sep", sep)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
