@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glassbox.operators.fanout import spread
 from glassbox.operators.quantiles import grouped_exact_quantiles
 
 
@@ -61,7 +62,7 @@ def ice_curves(df: DataFrame, scorer, id_col: str, grids: dict[str, list[float]]
                                 F.lit(float(v)).alias("value"))
                        for f, vals in grids.items() for k, v in enumerate(vals)])
     feats = list(scorer.features)
-    base = df.select(id_col, *keep, *feats)
+    base = spread(df.select(id_col, *keep, *feats), id_col)
     fan = base.select(id_col, *keep, *feats, F.inline(points))
     swept = fan.select(id_col, *keep, "feature", "grid_index", "value", *[
         F.when(F.col("feature") == f, F.col("value")).otherwise(F.col(f).cast("double")).alias(f)

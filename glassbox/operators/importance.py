@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import keyed_hash
+from glassbox.operators.fanout import spread
 
 
 def _metric_columns(pred, label):
@@ -68,7 +69,7 @@ def permutation_importance(df: DataFrame, scorer, id_col: str, label_col: str,
         *_metric_columns(scorer.prediction(F.col("p")), F.col(label_col))).collect()[0]
     original = {m: _metric_value(m, base) for m in metrics}
 
-    reps = labelled.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))).alias("_r"))
+    reps = spread(labelled, id_col).select("*", F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))).alias("_r"))
     reps = reps.withColumn("_blk", F.pmod(keyed_hash(seed, "block", F.col("_r"), F.col(id_col)),
                                           F.lit(n_blocks))) \
                .withColumn("_ord", keyed_hash(seed, "perm", F.col("_r"), F.col(id_col)))

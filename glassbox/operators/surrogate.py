@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from glassbox.functions.arrays import broadcast_scalar
 from glassbox.functions.hashing import TWO_52, hash_key, py_keyed_uniform
 from glassbox.functions.text import WORD_CHARS, truncate
+from glassbox.operators.fanout import spread
 from glassbox.session import ship_package
 
 WORD = f"[{WORD_CHARS}]+"
@@ -112,6 +113,13 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
     is ``sqrt(exp(-(100 (1 - sqrt(k/d)))^2 / kernel_width^2))``. Texts
     without words give no rows.
 
+    The text is cut into pieces (words and separators) once per row, and
+    each piece records the index of its word. A variant then needs one hash
+    per word and one comparison per piece: word j survives in sample s when
+    its rank ``xxhash64(seed, id, s, j)`` lies above the k-th smallest rank.
+    No array is looked up inside a per-element function, so the cost of a
+    variant stays linear in the text length.
+
     Output: id, words, sample, mask, n_kept, text, weight.
     """
     t = truncate(F.col(text_col), max_chars)
@@ -119,30 +127,34 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
         "id", "_t",
         F.array_distinct(F.regexp_extract_all("_t", F.lit(f"({WORD})"), 1)).alias("words"),
         F.regexp_extract_all("_t", F.lit(PIECE), 1).alias("_pieces"))
-    base = base.where(F.size("words") > 0)
-    exploded = base.select("id", "words", "_pieces", "_t",
-                           F.explode(F.sequence(F.lit(0), F.lit(num_samples - 1))).alias("sample"))
+    base = base.where(F.size("words") > 0).withColumn(
+        "_pidx", F.transform("_pieces", lambda p: F.array_position(F.col("words"), p).cast("int") - 1))
+    exploded = spread(base, "id").select(
+        "id", "words", "_pieces", "_pidx", "_t",
+        F.explode(F.sequence(F.lit(0), F.lit(num_samples - 1))).alias("sample"))
+
+    def rank(j):
+        return F.xxhash64(F.lit(seed), F.lit("lime_word"), F.col("id"), F.col("sample"), j)
+
     d = F.size("words")
     n_remove = (F.lit(1) + F.floor(
         F.conv(F.substring(F.md5(hash_key(seed, "lime_count", F.col("id"), F.col("sample"))), 1, 13), 16, 10)
         .cast("long") / F.lit(TWO_52) * d)).cast("int")
-    ranks = F.transform(F.col("words"), lambda _, j: F.conv(F.substring(F.md5(
-        hash_key(seed, "lime_word", F.col("id"), F.col("sample"), j)), 1, 13), 16, 10).cast("long"))
-    drawn = exploded.withColumn("_u", ranks).withColumn("_k", n_remove)
-    threshold = F.element_at(F.array_sort("_u"), F.col("_k"))
-    mask = F.when(F.col("sample") == 0, F.transform("_u", lambda _: F.lit(True))).otherwise(
-        F.zip_with("_u", broadcast_scalar(F.col("_u"), threshold), lambda u, th: u > th))
-    masked = drawn.withColumn("mask", mask)
-    keep = F.map_from_arrays(F.col("words"), F.col("mask"))
-    text = F.array_join(F.zip_with(
-        F.col("_pieces"), broadcast_scalar(F.col("_pieces"), keep),
-        lambda p, m: F.when(F.coalesce(F.try_element_at(m, p), F.lit(True)), p).otherwise(F.lit(""))), "")
+    ranks = F.transform(F.col("words"), lambda _, j: rank(j))
+    drawn = exploded.withColumn("_th", F.when(F.col("sample") > 0, F.element_at(F.array_sort(ranks), n_remove)))
+    th = F.col("_th")
+    mask = F.when(th.isNull(), F.transform("words", lambda _: F.lit(True))).otherwise(
+        F.zip_with(ranks, broadcast_scalar(F.col("words"), th), lambda r, m: r > m))
+    keep_piece = F.zip_with(F.col("_pidx"), broadcast_scalar(F.col("_pidx"), th),
+                            lambda j, m: (j < 0) | m.isNull() | (rank(j) > m))
+    text = F.array_join(F.zip_with(F.col("_pieces"), keep_piece,
+                                   lambda p, k: F.when(k, p).otherwise(F.lit(""))), "")
+    out = drawn.select("id", "words", "sample", mask.alias("mask"),
+                       F.when(th.isNull(), F.col("_t")).otherwise(text).alias("text"))
     kept = F.size(F.filter("mask", lambda m: m))
-    dist = F.lit(100.0) * (F.lit(1.0) - F.sqrt(kept / d))
+    dist = F.lit(100.0) * (F.lit(1.0) - F.sqrt(kept / F.size("words")))
     weight = F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width)))
-    return masked.select("id", "words", "sample", "mask", kept.alias("n_kept"),
-                         F.when(F.col("sample") == 0, F.col("_t")).otherwise(text).alias("text"),
-                         weight.alias("weight"))
+    return out.select("id", "words", "sample", "mask", kept.alias("n_kept"), "text", weight.alias("weight"))
 
 
 def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
@@ -239,7 +251,7 @@ def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_sampl
                     out.append((r[id_col], s, masks[s].tolist(), float(wts[s]), P[s].tolist(), classes))
             yield pd.DataFrame(out, columns=["id", "sample", "mask", "weight", "probability", "classes"])
 
-    return df.select(id_col, "height", "width", "data", "segments").mapInPandas(run, schema)
+    return spread(df.select(id_col, "height", "width", "data", "segments"), id_col).mapInPandas(run, schema)
 
 
 def lime_image(df: DataFrame, classifier, id_col: str, num_samples: int = 500, top_labels: int = 2,

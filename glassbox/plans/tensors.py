@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import argmax, as_doubles, product, softmax
 from glassbox.operators import gradients
+from glassbox.operators.fanout import spread
 from glassbox.operators.scorers import CubicTensorScorer
 from glassbox.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def argmax_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ig(spark, d, num_steps=50) -> DataFrame:
-    t = read_table(spark, d, "tensor_inputs")
+    t = spread(read_table(spark, d, "tensor_inputs"), "input_id")
     return gradients.integrated_gradients(t, CubicTensorScorer(), "input", "baseline", "target", num_steps)
 
 

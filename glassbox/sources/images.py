@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glassbox.operators.fanout import spread
 from glassbox.session import ship_package
 
 DECODED = "struct<ok:boolean,height:int,width:int,channels:int,data:binary>"
@@ -51,7 +52,8 @@ def decode_column(content) -> "F.Column":
 
 def image_scan(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """One row per file: path, ok, height, width, channels and RGB data."""
-    d = files.select(path_col, decode_column(content_col).alias("_d"))
+    d = spread(files.select(path_col, content_col), path_col).select(
+        path_col, decode_column(content_col).alias("_d"))
     return d.select(path_col, "_d.ok",
                     *[F.when(F.col("_d.ok"), F.col(f"_d.{c}")).alias(c)
                       for c in ("height", "width", "channels", "data")])
