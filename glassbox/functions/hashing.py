@@ -50,3 +50,22 @@ def py_keyed_hash(*parts) -> int:
 
 def py_keyed_uniform(*parts) -> float:
     return py_keyed_hash(*parts) / TWO_52
+
+
+def mix64(x):
+    """SplitMix64 finaliser over a numpy ``uint64`` array (wrapping arithmetic).
+
+    Used to derive many well-mixed draws from one keyed hash inside an Arrow
+    batch: ``mix64(base + j * GOLDEN)`` for counters ``j``.
+    """
+    import numpy as np
+
+    x = np.asarray(x, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+# 2^64 divided by the golden ratio: the SplitMix64 counter step.
+GOLDEN = 0x9E3779B97F4A7C15

@@ -17,6 +17,10 @@ WHITE_SPACE = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 TOKEN = f"[^{WHITE_SPACE}]+"
+
+# The same code points as characters, for the regex-free token counting below.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 WORD_CHARS = "\\p{L}\\p{N}_"
 
 
@@ -61,3 +65,27 @@ def normalise_label(label) -> Column:
 
 def join_tokens(arr) -> Column:
     return F.array_join(arr, " ")
+
+
+def count_token_matches(text, words) -> Column:
+    """Occurrences of any of ``words`` as a whole white-space token.
+
+    Every white-space character becomes two spaces and the text is padded
+    with a space at each end, so each token stands between spaces and no
+    two tokens share one. A word then occurs as a token exactly where
+    " word " occurs, and each count is a literal replace and two lengths:
+    generated code with no regex and no token array.
+    """
+    words = [w for w in dict.fromkeys(words) if w and not any(c in WHITE_SPACE_CHARS for c in w)]
+    t = _col(text)
+    if not words:
+        return F.when(t.isNotNull(), F.lit(0))
+    spaced = F.translate(t, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    padded = F.concat(F.lit(" "), F.replace(spaced, F.lit(" "), F.lit("  ")), F.lit(" "))
+    total = None
+    for w in words:
+        needle = f" {w} "
+        n = ((F.length(padded) - F.length(F.replace(padded, F.lit(needle), F.lit(""))))
+             / F.lit(len(needle))).cast("int")
+        total = n if total is None else total + n
+    return total

@@ -1,9 +1,11 @@
 """Exact, linearly interpolated quantiles without holding a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-hash map. Here an approximate quantile first brackets each target rank; only
-the distinct values inside the narrow bracket (about ``4 n / accuracy`` rows,
-ties collapsed into counts) and one count below it come back to the driver.
+hash map. Here an approximate quantile first brackets each target rank; the
+distinct values inside the narrow bracket (about ``4 n / accuracy`` rows,
+ties collapsed into counts) are ranked by a window in Spark, and only the
+two values at the target ranks and one count below the bracket come back
+to the driver.
 The result equals the textbook definition: the value at position
 ``p (n - 1)`` of the sorted column, interpolated between neighbours.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
@@ -59,28 +61,36 @@ def _bracketed(data: DataFrame, group: str, probs, counts, todo, delta, accuracy
     tagged = data.join(F.broadcast(bdf), group)
     below = {(r[0], r[1]): r[2] for r in tagged.groupBy(group, "_i").agg(
         F.count_if(F.col("_v") < F.col("_lo"))).collect()}
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
-        .groupBy(group, "_i", "_v").count().collect()
+    # Ranks inside each bracket are counted in Spark; only the (at most two)
+    # values at ranks k and k + 1 of each quantile reach the driver.
+    targets = []
+    for g, i in todo:
+        k = math.floor(probs[i] * (counts[g] - 1))
+        targets.append((g, i, k - below.get((g, i), 0)))
+    tdf = spark.createDataFrame(targets, f"{group} {gtype}, _i int, _k long")
+    inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+              .groupBy(group, "_i", "_v").count())
+    w = Window.partitionBy(group, "_i").orderBy("_v")
+    ranked = inside.withColumn("_cum", F.sum("count").over(w)).join(F.broadcast(tdf), [group, "_i"])
+    picked = ranked.where((F.col("_cum") > F.col("_k"))
+                          & (F.col("_cum") - F.col("count") <= F.col("_k") + 1))
     values: dict = {}
-    for r in inside:
-        values.setdefault((r[0], r[1]), []).append((r[2], r[3]))
+    for r in picked.select(group, "_i", "_v", "_cum", "_k").collect():
+        values.setdefault((r[0], r[1]), []).append((r[2], r[3], r[4]))
     found = {}
     for g, i in todo:
         n, p = counts[g], probs[i]
         pos = p * (n - 1)
         k = math.floor(pos)
         frac = pos - k
-        rank = below.get((g, i), 0)
-        if rank > k:
+        if below.get((g, i), 0) > k:
             continue
         lo_val = hi_val = None
-        for v, c in sorted(values.get((g, i), [])):
-            if lo_val is None and rank + c > k:
+        for v, cum, kk in sorted(values.get((g, i), [])):
+            if lo_val is None and cum > kk:
                 lo_val = v
-            if rank + c > k + 1:
+            if hi_val is None and cum > kk + 1:
                 hi_val = v
-                break
-            rank += c
         if lo_val is None or (frac > 0 and hi_val is None and k + 1 < n):
             continue
         hi_val = lo_val if hi_val is None else hi_val

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.functions.text import tokens, truncate
+from glassbox.functions.text import count_token_matches, truncate
 from glassbox.session import ship_package
 
 TEXT_SCORE_TYPE = "struct<z:int,label:string,confidence:double,p_positive:double>"
@@ -51,13 +51,16 @@ class LexiconScorer:
         self.scale = scale
 
     def z(self, text) -> Column:
-        toks = tokens(F.lower(truncate(text, self.max_chars)))
-        pos = F.array(*[F.lit(w) for w in self.positive])
-        neg = F.array(*[F.lit(w) for w in self.negative])
-        return F.aggregate(
-            toks, F.lit(0),
-            lambda acc, t: acc + F.when(F.array_contains(pos, t), 1)
-            .when(F.array_contains(neg, t), -1).otherwise(0))
+        """Positive minus negative whole-token matches of the lower-cased text.
+
+        Counting runs on literal string functions in generated code (see
+        ``count_token_matches``); no token array is built. A word in both
+        lists counts as positive.
+        """
+        low = F.lower(truncate(text, self.max_chars))
+        positive = self.positive
+        negative = [w for w in self.negative if w not in set(positive)]
+        return (count_token_matches(low, positive) - count_token_matches(low, negative)).cast("int")
 
     def score(self, text) -> Column:
         z = self.z(text)

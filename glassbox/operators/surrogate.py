@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import broadcast_scalar
-from glassbox.functions.hashing import TWO_52, hash_key, py_keyed_uniform
+from glassbox.functions.hashing import GOLDEN, TWO_52, hash_key, mix64, py_keyed_hash, py_keyed_uniform
 from glassbox.functions.text import WORD_CHARS, truncate
 from glassbox.operators.fanout import spread
 from glassbox.session import ship_package
@@ -102,6 +102,65 @@ def fit_surrogates(neighbourhood: DataFrame, id_type: str, num_features: int | N
 
 # ---------------------------------------------------------------- text
 
+def _deletion_masks(rid, d: int, num_samples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep-masks (samples x words) and kept counts of one row's variants.
+
+    Sample 0 keeps everything. Sample s >= 1 removes ``k = 1 + floor(u d)``
+    distinct words, ``u`` keyed by (seed, id, s); the removed words are the
+    k of smallest rank, word j's rank being ``mix64(h(seed, id, s) + j G)``.
+    """
+    bases = np.array([py_keyed_hash(seed, "lime_word", rid, s) for s in range(num_samples)], dtype=np.uint64)
+    k = np.array([0] + [1 + int(py_keyed_uniform(seed, "lime_count", rid, s) * d)
+                        for s in range(1, num_samples)])
+    with np.errstate(over="ignore"):
+        ranks = mix64(bases[:, None] + np.arange(d, dtype=np.uint64)[None, :] * np.uint64(GOLDEN))
+    position = np.argsort(np.argsort(ranks, axis=1, kind="stable"), axis=1, kind="stable")
+    return position >= k[:, None], (d - k).astype(np.int32)
+
+
+def _variant_batches(batches, id_type, num_samples: int, seed: int, rows_per_batch: int = 20_000):
+    """Arrow batches of variant rows: id, sample, words (sample 0 only), mask, n_kept, text."""
+    import pyarrow as pa
+
+    out_ids, samples, words_out, mask_vals, mask_lens, kept_out, texts = [], [], [], [], [], [], []
+
+    def flush():
+        mask_offsets = np.concatenate([[0], np.cumsum(mask_lens)]).astype(np.int32)
+        batch = pa.RecordBatch.from_arrays([
+            pa.array(out_ids, type=id_type),
+            pa.array(np.concatenate(samples).astype(np.int32)),
+            pa.array(words_out, type=pa.list_(pa.string())),
+            pa.ListArray.from_arrays(pa.array(mask_offsets), pa.array(np.concatenate(mask_vals))),
+            pa.array(np.concatenate(kept_out)),
+            pa.array(texts, type=pa.string()),
+        ], names=["id", "sample", "words", "mask", "n_kept", "text"])
+        for lst in (out_ids, samples, words_out, mask_vals, mask_lens, kept_out, texts):
+            lst.clear()
+        return batch
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        for rid, words, pieces, pidx in zip(cols["id"], cols["words"], cols["_pieces"], cols["_pidx"]):
+            d = len(words)
+            mask, kept = _deletion_masks(rid, d, num_samples, seed)
+            pcs = np.asarray(pieces, dtype=object)
+            idx = np.asarray(pidx, dtype=np.int64)
+            keep_piece = np.ones((num_samples, len(idx)), dtype=bool)
+            at_word = idx >= 0
+            keep_piece[:, at_word] = mask[:, idx[at_word]]
+            out_ids.extend([rid] * num_samples)
+            samples.append(np.arange(num_samples))
+            words_out.extend([words] + [None] * (num_samples - 1))
+            mask_vals.append(mask.ravel())
+            mask_lens.extend([d] * num_samples)
+            kept_out.append(kept)
+            texts.extend("".join(pcs[row]) for row in keep_piece)
+            if len(out_ids) >= rows_per_batch:
+                yield flush()
+    if out_ids:
+        yield flush()
+
+
 def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: int = 100,
                        max_chars: int = 512, seed: int = 33, kernel_width: float = 25.0) -> DataFrame:
     """Word-deletion variants of each text, with proximity weights.
@@ -113,48 +172,106 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
     is ``sqrt(exp(-(100 (1 - sqrt(k/d)))^2 / kernel_width^2))``. Texts
     without words give no rows.
 
-    The text is cut into pieces (words and separators) once per row, and
-    each piece records the index of its word. A variant then needs one hash
-    per word and one comparison per piece: word j survives in sample s when
-    its rank ``xxhash64(seed, id, s, j)`` lies above the k-th smallest rank.
-    No array is looked up inside a per-element function, so the cost of a
-    variant stays linear in the text length.
+    Spark cuts each text into pieces (words and separators) and records
+    each piece's word index, once per row. The variants of a row are then
+    drawn together in an Arrow batch: numpy ranks the words of all samples
+    at once, a variant's text is one join of its kept pieces, and the
+    variant rows are written straight into Arrow arrays. Rows are spread
+    over tasks first, because each becomes ``num_samples`` rows.
 
-    Output: id, words, sample, mask, n_kept, text, weight.
+    Output: id, sample, words (on sample 0 only, else NULL), mask, n_kept,
+    text, weight.
     """
+    import pyarrow as pa
+
+    ship_package(df.sparkSession)
     t = truncate(F.col(text_col), max_chars)
     base = df.select(F.col(id_col).alias("id"), t.alias("_t")).select(
-        "id", "_t",
+        "id",
         F.array_distinct(F.regexp_extract_all("_t", F.lit(f"({WORD})"), 1)).alias("words"),
         F.regexp_extract_all("_t", F.lit(PIECE), 1).alias("_pieces"))
     base = base.where(F.size("words") > 0).withColumn(
         "_pidx", F.transform("_pieces", lambda p: F.array_position(F.col("words"), p).cast("int") - 1))
-    exploded = spread(base, "id").select(
-        "id", "words", "_pieces", "_pidx", "_t",
-        F.explode(F.sequence(F.lit(0), F.lit(num_samples - 1))).alias("sample"))
-
-    def rank(j):
-        return F.xxhash64(F.lit(seed), F.lit("lime_word"), F.col("id"), F.col("sample"), j)
-
-    d = F.size("words")
-    n_remove = (F.lit(1) + F.floor(
-        F.conv(F.substring(F.md5(hash_key(seed, "lime_count", F.col("id"), F.col("sample"))), 1, 13), 16, 10)
-        .cast("long") / F.lit(TWO_52) * d)).cast("int")
-    ranks = F.transform(F.col("words"), lambda _, j: rank(j))
-    drawn = exploded.withColumn("_th", F.when(F.col("sample") > 0, F.element_at(F.array_sort(ranks), n_remove)))
-    th = F.col("_th")
-    mask = F.when(th.isNull(), F.transform("words", lambda _: F.lit(True))).otherwise(
-        F.zip_with(ranks, broadcast_scalar(F.col("words"), th), lambda r, m: r > m))
-    keep_piece = F.zip_with(F.col("_pidx"), broadcast_scalar(F.col("_pidx"), th),
-                            lambda j, m: (j < 0) | m.isNull() | (rank(j) > m))
-    text = F.array_join(F.zip_with(F.col("_pieces"), keep_piece,
-                                   lambda p, k: F.when(k, p).otherwise(F.lit(""))), "")
-    out = drawn.select("id", "words", "sample", mask.alias("mask"),
-                       F.when(th.isNull(), F.col("_t")).otherwise(text).alias("text"))
-    kept = F.size(F.filter("mask", lambda m: m))
-    dist = F.lit(100.0) * (F.lit(1.0) - F.sqrt(kept / F.size("words")))
+    id_type = df.schema[id_col].dataType.simpleString()
+    arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
+    schema = (f"id {id_type}, sample int, words array<string>, mask array<boolean>, "
+              "n_kept int, text string")
+
+    def run(batches):
+        return _variant_batches(batches, arrow_id, num_samples, seed)
+
+    out = spread(base, "id").mapInArrow(run, schema)
+    d = F.size("mask")
+    dist = F.lit(100.0) * (F.lit(1.0) - F.sqrt(F.col("n_kept") / d))
     weight = F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width)))
-    return out.select("id", "words", "sample", "mask", kept.alias("n_kept"), "text", weight.alias("weight"))
+    return out.withColumn("weight", weight)
+
+
+FIT_TYPE = "array<struct<class:int,feature:string,weight:double,intercept:double,r2:double>>"
+
+
+def _fit_text_rows(ids, words, probs, classes, num_samples: int, seed: int, kernel_width: float,
+                   num_features: int | None, select_alpha: float, alpha: float) -> pd.Series:
+    out = []
+    for rid, ws, p, cl in zip(ids, words, probs, classes):
+        d = len(ws)
+        masks, kept = _deletion_masks(rid, d, num_samples, seed)
+        Z = masks.astype(np.float64)
+        dist = 100.0 * (1.0 - np.sqrt(kept / d))
+        w = np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2))
+        p = np.asarray(p, dtype=np.float64)
+        rows = []
+        for c in cl:
+            y = p if c == 1 else 1.0 - p
+            cols = np.arange(d)
+            if num_features is not None and d > num_features:
+                beta, _, _ = weighted_ridge(Z, y, w, select_alpha)
+                order = sorted(range(d), key=lambda j: (-abs(beta[j]), j))
+                cols = np.array(sorted(order[:num_features]))
+            beta, intercept, r2 = weighted_ridge(Z[:, cols], y, w, alpha)
+            rows += [{"class": int(c), "feature": ws[j], "weight": float(b), "intercept": float(intercept),
+                      "r2": float(r2)} for j, b in zip(cols, beta)]
+        out.append(rows)
+    return pd.Series(out)
+
+
+def text_surrogates(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
+                    num_features: int | None = 10, max_chars: int = 512, seed: int = 33,
+                    classes: str = "predicted", select_alpha: float = 0.01, alpha: float = 1.0,
+                    kernel_width: float = 25.0) -> DataFrame:
+    """Weighted ridge fits of class probability on word-deletion masks, per text.
+
+    ``classes`` is ``"predicted"`` (the scorer's label of the truncated
+    original: 1 POSITIVE, 0 NEGATIVE) or ``"both"``. With ``num_features``
+    the words are the largest coefficients of a first fit with
+    ``select_alpha``, refitted with ``alpha``; otherwise every word is fitted
+    with ``alpha``.
+
+    Variants are scored where they are drawn; only (id, sample, probability)
+    is shuffled, and exactly ``num_samples`` values are collected per text.
+    The masks are a pure function of (seed, id, sample, word count), so the
+    row-wise fit redraws them instead of receiving them. Output: id, class,
+    feature (word), weight, intercept, r2.
+    """
+    nb = text_neighbourhood(df, id_col, text_col, num_samples, max_chars, seed, kernel_width)
+    s = scorer.score(F.col("text"))
+    scored = nb.select("id", "sample", "words", s["p_positive"].alias("p"),
+                       F.when(F.col("sample") == 0, F.when(s["label"] == "POSITIVE", 1).otherwise(0))
+                       .alias("_cls"))
+    per_text = scored.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("sample", "p"))).alias("_ps"),
+        F.first("words", ignorenulls=True).alias("words"),
+        F.max("_cls").alias("_cls"))
+    cls = F.array(F.col("_cls")) if classes == "predicted" else F.array(F.lit(0), F.lit(1))
+
+    @F.pandas_udf(FIT_TYPE)
+    def fit(ids: pd.Series, words: pd.Series, probs: pd.Series, cl: pd.Series) -> pd.Series:
+        return _fit_text_rows(ids, words, probs, cl, num_samples, seed, kernel_width, num_features,
+                              select_alpha, alpha)
+
+    fitted = per_text.select("id", fit(F.col("id"), F.col("words"), F.transform("_ps", lambda x: x["p"]),
+                                       cls).alias("_f"))
+    return fitted.select("id", F.inline("_f"))
 
 
 def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
@@ -165,18 +282,8 @@ def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: in
     POSITIVE, 0 for NEGATIVE. Output: id, class, feature (word), weight,
     intercept, r2 (at most ``num_features`` words per text).
     """
-    nb = text_neighbourhood(df, id_col, text_col, num_samples, max_chars, seed)
-    s = scorer.score(F.col("text"))
-    scored = nb.select("id", "sample", "mask", "weight",
-                       F.when(F.col("sample") == 0, F.col("words")).alias("names"),
-                       F.array(F.lit(1.0) - s["p_positive"], s["p_positive"]).alias("probability"),
-                       F.when(F.col("sample") == 0, F.when(s["label"] == "POSITIVE", 1).otherwise(0))
-                       .alias("_cls"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("id")
-    labelled = scored.withColumn("classes", F.array(F.max("_cls").over(w))).drop("_cls")
-    id_type = df.schema[id_col].dataType.simpleString()
-    return fit_surrogates(labelled, id_type, num_features, 0.01, 1.0, names_col="names")
+    return text_surrogates(df, scorer, id_col, text_col, num_samples, num_features, max_chars, seed,
+                           "predicted", 0.01, 1.0)
 
 
 # ---------------------------------------------------------------- images

@@ -24,13 +24,8 @@ SEED = 33
 
 def text_surrogates(spark: SparkSession, tables_dir: str, num_samples: int = 100) -> DataFrame:
     clean = clean_reviews(read_table(spark, tables_dir, "reviews"), ["text"])
-    nb = surrogate.text_neighbourhood(clean, "review_id", "text", num_samples, 512, SEED)
-    s = audit_text_scorer().score(F.col("text"))
-    scored = nb.select("id", "sample", "mask", "weight",
-                       F.when(F.col("sample") == 0, F.col("words")).alias("names"),
-                       F.array(F.lit(1.0) - s["p_positive"], s["p_positive"]).alias("probability"),
-                       F.array(F.lit(0), F.lit(1)).alias("classes"))
-    return surrogate.fit_surrogates(scored, "bigint", None, alpha=1.0, names_col="names")
+    return surrogate.text_surrogates(clean, audit_text_scorer(), "review_id", "text", num_samples,
+                                     None, 512, SEED, classes="both", alpha=1.0)
 
 
 def image_surrogates(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:

@@ -108,3 +108,16 @@ def test_integrated_gradients_of_a_linear_logit(spark):
     assert got[2][0] == 1 and np.allclose(got[2][1], [1.0, 2.0, -1.0])
     # Row 3 has a baseline of the wrong length and is left out.
     assert 3 not in got
+
+
+def test_exact_quantiles_match_numpy_linear(spark):
+    from glassbox.operators.quantiles import grouped_exact_quantiles
+
+    rng = np.random.default_rng(1)
+    a = rng.integers(0, 50, 3000).astype(float)          # many ties
+    b = np.concatenate([rng.normal(0, 1, 997), [1e9]])   # an extreme outlier
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = grouped_exact_quantiles(df, "g", "v", [0.05, 0.5, 0.95], accuracy=200)
+    for g, vals in (("a", a), ("b", b)):
+        assert np.allclose(got[g], np.percentile(vals, [5, 50, 95]))

@@ -97,3 +97,57 @@ def test_right_closed_bins(spark):
     df = spark.createDataFrame([(x,) for x in [0.0, 0.5, 0.50001, 0.7, 0.95, 1.0, 1.5, None]], "x double")
     got = [r[0] for r in df.select(right_closed_bin(F.col("x"), [0.5, 0.7, 0.9, 0.95, 1.0])).collect()]
     assert got == [None, None, 0, 0, 2, 3, None, None]
+
+
+def test_word_deletion_neighbourhood(spark):
+    import re
+
+    from glassbox.operators.surrogate import text_neighbourhood
+
+    rows = [(1, "the film was good, the plot was not"), (2, "été à Paris: très bien!"), (3, "..."),
+            (4, None), (5, "word")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    nb = text_neighbourhood(df.repartition(3), "id", "text", num_samples=20, seed=5)
+    out = nb.collect()
+    by_id = {}
+    for r in out:
+        by_id.setdefault(r["id"], []).append(r)
+    # Texts with no word characters, and NULL texts, give no rows.
+    assert set(by_id) == {1, 2, 5}
+    for rid, variants in by_id.items():
+        original = dict(rows)[rid]
+        assert sorted(v["sample"] for v in variants) == list(range(20))
+        words = next(v["words"] for v in variants if v["sample"] == 0)
+        assert all(v["words"] is None for v in variants if v["sample"] > 0)
+        for v in variants:
+            removed = {w for w, m in zip(words, v["mask"]) if not m}
+            assert v["n_kept"] == len(words) - len(removed)
+            if v["sample"] == 0:
+                assert v["text"] == original and not removed and v["weight"] == 1.0
+            else:
+                assert 1 <= len(removed) <= len(words)
+                pieces = re.findall(r"(\w+|\W+)", original)
+                assert v["text"] == "".join(p for p in pieces if p not in removed)
+    again = sorted((r["id"], r["sample"], r["text"]) for r in
+                   text_neighbourhood(df.coalesce(1), "id", "text", num_samples=20, seed=5).collect())
+    assert again == sorted((r["id"], r["sample"], r["text"]) for r in out)
+
+
+def test_lime_text_ranks_the_planted_word_first(spark):
+    from glassbox.operators.surrogate import lime_text
+
+    # Made-up reviews: one sentiment word planted among neutral words.
+    rows = [(1, "the plot moved slowly but the ending was great and the music fine"),
+            (2, "a long film with poor pacing through the middle section of it"),
+            (3, "great")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    out = lime_text(df, audit_text_scorer(), "id", "text", num_samples=100, num_features=5).collect()
+    by_id = {}
+    for r in out:
+        by_id.setdefault(r["id"], []).append(r)
+    assert all(len(v) <= 5 for v in by_id.values())
+    top1 = max(by_id[1], key=lambda r: abs(r["weight"]))
+    assert (top1["feature"], top1["class"]) == ("great", 1) and top1["weight"] > 0
+    top2 = max(by_id[2], key=lambda r: abs(r["weight"]))
+    assert (top2["feature"], top2["class"]) == ("poor", 0) and top2["weight"] > 0
+    assert [r["feature"] for r in by_id[3]] == ["great"]
