@@ -50,3 +50,14 @@ def as_doubles(values: Column) -> Column:
 
 def product(values: Column) -> Column:
     return F.aggregate(values, F.lit(1), lambda acc, v: acc * v)
+
+
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    A Column used several times in an expression is otherwise evaluated at
+    every use when it cannot be shared by code generation (for instance a
+    higher-order rewrite of a text). Wrapping it in a one-element array and
+    applying ``body`` to the element binds it to a lambda variable instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from glassbox.functions.arrays import bind
+
 # Unicode White_Space code points: U+0009-000D, U+0020, U+0085, U+00A0,
 # U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WHITE_SPACE = (
@@ -34,13 +36,20 @@ def char_count(text) -> Column:
 
 
 def tokens(text) -> Column:
-    """Maximal runs of non-white-space characters, in order."""
-    return F.regexp_extract_all(_col(text), F.lit(f"({TOKEN})"), 1)
+    """Maximal runs of non-white-space characters, in order.
+
+    Every white-space character is translated to a plain space and the text
+    is split on that one character, which avoids a Unicode regex scan;
+    empty pieces between consecutive spaces are dropped.
+    """
+    spaced = F.translate(_col(text), WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    return F.filter(F.split(spaced, " "), lambda t: t != F.lit(""))
 
 
 def word_count(text) -> Column:
     """Number of white-space separated tokens; blank gives 0, NULL gives NULL."""
-    return F.regexp_count(_col(text), F.lit(TOKEN))
+    t = _col(text)
+    return F.when(t.isNotNull(), F.size(tokens(t)))
 
 
 def has_content(text) -> Column:
@@ -82,10 +91,13 @@ def count_token_matches(text, words) -> Column:
         return F.when(t.isNotNull(), F.lit(0))
     spaced = F.translate(t, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
     padded = F.concat(F.lit(" "), F.replace(spaced, F.lit(" "), F.lit("  ")), F.lit(" "))
-    total = None
-    for w in words:
-        needle = f" {w} "
-        n = ((F.length(padded) - F.length(F.replace(padded, F.lit(needle), F.lit(""))))
-             / F.lit(len(needle))).cast("int")
-        total = n if total is None else total + n
-    return total
+
+    def count(p):
+        total = None
+        for w in words:
+            needle = f" {w} "
+            n = ((F.length(p) - F.length(F.replace(p, F.lit(needle), F.lit("")))) / F.lit(len(needle))).cast("int")
+            total = n if total is None else total + n
+        return total
+
+    return bind(padded, count)

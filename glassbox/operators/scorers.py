@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glassbox.functions.arrays import bind
 from glassbox.functions.text import count_token_matches, truncate
 from glassbox.session import ship_package
 
@@ -67,11 +68,14 @@ class LexiconScorer:
         return self.from_z(z)
 
     def from_z(self, z: Column) -> Column:
-        label = F.when(z > 0, "POSITIVE").when(z.isNotNull(), "NEGATIVE")
-        conf = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(z) / F.lit(self.scale)))
-        p_pos = F.when(z > 0, conf).otherwise(F.lit(1.0) - conf)
-        return F.struct(z.cast("int").alias("z"), label.alias("label"),
-                        conf.alias("confidence"), p_pos.alias("p_positive"))
+        def fields(v):
+            label = F.when(v > 0, "POSITIVE").when(v.isNotNull(), "NEGATIVE")
+            conf = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(v) / F.lit(self.scale)))
+            p_pos = F.when(v > 0, conf).otherwise(F.lit(1.0) - conf)
+            return F.struct(v.cast("int").alias("z"), label.alias("label"),
+                            conf.alias("confidence"), p_pos.alias("p_positive"))
+
+        return bind(z, fields)
 
 
 # Positive and negative words of the audit lexicon scorer.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import broadcast_scalar
-from glassbox.functions.hashing import GOLDEN, TWO_52, hash_key, mix64, py_keyed_hash, py_keyed_uniform
+from glassbox.functions.hashing import GOLDEN, mix64, py_keyed_hash, py_keyed_uniform
 from glassbox.functions.text import WORD_CHARS, truncate
 from glassbox.operators.fanout import spread
 from glassbox.session import ship_package
@@ -288,33 +288,61 @@ def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: in
 
 # ---------------------------------------------------------------- images
 
+def segment_masks(image_id, d: int, num_samples: int, seed: int) -> np.ndarray:
+    """Keep-masks (samples x segments) of one image's neighbourhood.
+
+    Sample 0 keeps every segment. In sample s >= 1 segment j is kept when
+    ``mix64(h(seed, id, s) + j G) / 2^64 < 0.5``: one keyed md5 per sample,
+    the segment draws derived from it with numpy.
+    """
+    bases = np.array([py_keyed_hash(seed, "lime_segment", image_id, s) for s in range(num_samples)],
+                     dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        draws = mix64(bases[:, None] + np.arange(d, dtype=np.uint64)[None, :] * np.uint64(GOLDEN))
+    masks = draws < np.uint64(1 << 63)
+    masks[0] = True
+    return masks
+
+
 def image_neighbourhood(df: DataFrame, id_col: str, n_segments_col: str, num_samples: int = 500,
                         seed: int = 33, kernel_width: float = 0.25) -> DataFrame:
     """Segment-masking variants of each image, with proximity weights.
 
     Sample 0 keeps every segment; each other sample keeps each segment with
-    probability 0.5, drawn from (seed, id, sample, segment). With k of d
-    segments kept the weight is ``sqrt(exp(-(1 - sqrt(k/d))^2 / kernel_width^2))``.
+    probability 0.5 (``segment_masks``). With k of d segments kept the
+    weight is ``sqrt(exp(-(1 - sqrt(k/d))^2 / kernel_width^2))``. The rows
+    are written straight into Arrow arrays, one per variant.
     Output: id, sample, mask, n_kept, weight.
     """
-    base = df.select(F.col(id_col).alias("id"), F.col(n_segments_col).alias("_d"))
-    ex = base.select("id", "_d", F.explode(F.sequence(F.lit(0), F.lit(num_samples - 1))).alias("sample"))
-    draw = F.transform(F.sequence(F.lit(0), F.col("_d") - 1), lambda s: (F.col("sample") == 0) | (
-        F.conv(F.substring(F.md5(hash_key(seed, "lime_segment", F.col("id"), F.col("sample"), s)), 1, 13),
-               16, 10).cast("long") / F.lit(TWO_52) < 0.5))
-    masked = ex.withColumn("mask", draw)
-    kept = F.size(F.filter("mask", lambda m: m))
-    dist = F.lit(1.0) - F.sqrt(kept / F.col("_d"))
-    return masked.select("id", "sample", "mask", kept.alias("n_kept"),
-                         F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width))).alias("weight"))
-
-
-def _py_masks(image_id, d: int, num_samples: int, seed: int) -> np.ndarray:
-    masks = np.ones((num_samples, d), dtype=bool)
-    for s in range(1, num_samples):
-        for j in range(d):
-            masks[s, j] = py_keyed_uniform(seed, "lime_segment", image_id, s, j) < 0.5
-    return masks
+    import pyarrow as pa
+
+    ship_package(df.sparkSession)
+    id_type = df.schema[id_col].dataType.simpleString()
+    arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
+
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            ids, samples, values, kept, lens = [], [], [], [], []
+            for image_id, d in zip(cols["id"], cols["d"]):
+                masks = segment_masks(image_id, int(d), num_samples, seed)
+                ids.extend([image_id] * num_samples)
+                samples.append(np.arange(num_samples, dtype=np.int32))
+                values.append(masks.ravel())
+                kept.append(masks.sum(axis=1).astype(np.int32))
+                lens.extend([int(d)] * num_samples)
+            if not ids:
+                continue
+            offsets = np.concatenate([[0], np.cumsum(lens)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids, type=arrow_id), pa.array(np.concatenate(samples)),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))),
+                pa.array(np.concatenate(kept))], names=["id", "sample", "mask", "n_kept"])
+
+    base = df.select(F.col(id_col).alias("id"), F.col(n_segments_col).cast("int").alias("d"))
+    out = spread(base, "id").mapInArrow(run, f"id {id_type}, sample int, mask array<boolean>, n_kept int")
+    dist = F.lit(1.0) - F.sqrt(F.col("n_kept") / F.size("mask"))
+    return out.withColumn("weight", F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width))))
 
 
 def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_samples: int = 500,
@@ -340,7 +368,7 @@ def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_sampl
                 img = np.frombuffer(r["data"], dtype=np.uint8).reshape(h, w, 3).astype(np.float64) / 255.0
                 seg = np.asarray(r["segments"], dtype=np.int64).reshape(h, w)
                 d = int(seg.max()) + 1
-                masks = _py_masks(r[id_col], d, num_samples, seed)
+                masks = segment_masks(r[id_col], d, num_samples, seed)
                 probs = []
                 for start in range(0, num_samples, batch):
                     m = masks[start:start + batch]
