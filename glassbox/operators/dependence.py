@@ -32,8 +32,12 @@ def feature_grids(df: DataFrame, features: Sequence[str], grid_resolution: int =
     Otherwise ``grid_resolution`` evenly spaced points between the two
     percentiles (linear interpolation), both ends included.
     """
-    long = _long(df, features).where(F.col("value").isNotNull())
-    nd = {r[0]: r[1] for r in long.groupBy("feature").agg(F.count_distinct("value")).collect()}
+    # The narrow long projection feeds several small jobs (counts, distinct
+    # values, quantile brackets); it is kept rather than rescanned each time.
+    long = _long(df, features).where(F.col("value").isNotNull()).persist()
+    stats = long.groupBy("feature").agg(F.count_distinct("value").alias("nd"), F.count(F.lit(1)).alias("n"))
+    stats = {r["feature"]: (r["nd"], r["n"]) for r in stats.collect()}
+    nd = {f: v[0] for f, v in stats.items()}
     small = [f for f in features if nd.get(f, 0) < grid_resolution]
     grids: dict[str, list[float]] = {f: [] for f in features}
     if small:
@@ -46,11 +50,12 @@ def feature_grids(df: DataFrame, features: Sequence[str], grid_resolution: int =
     large = [f for f in features if f not in small]
     if large:
         qs = grouped_exact_quantiles(long.where(F.col("feature").isin(large)), "feature", "value",
-                                     list(percentiles))
+                                     list(percentiles), counts={f: stats[f][1] for f in large})
         for f in large:
             lo, hi = qs[f]
             step = (hi - lo) / (grid_resolution - 1)
             grids[f] = [lo + k * step for k in range(grid_resolution)]
+    long.unpersist()
     return grids
 
 

@@ -22,15 +22,17 @@ ACCURACY = 100_000
 
 
 def grouped_exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
-                            accuracy: int = ACCURACY) -> dict:
+                            accuracy: int = ACCURACY, counts: dict | None = None) -> dict:
     """``{group: [quantile per prob]}`` over the non-null values of each group.
 
     ``long`` has one row per (group, value) observation. The number of groups
     must be small (it is collected). A bracket that misses its target rank
-    (possible only through rounding) is doubled and retried.
+    (possible only through rounding) is doubled and retried. ``counts``, the
+    non-null rows per group, saves a pass when the caller already has them.
     """
     data = long.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
-    counts = {r[0]: r[1] for r in data.groupBy(group).count().collect()}
+    if counts is None:
+        counts = {r[0]: r[1] for r in data.groupBy(group).count().collect()}
     if not counts:
         return {}
     delta = 2.0 / accuracy + 2.0 / max(1, min(counts.values()))
