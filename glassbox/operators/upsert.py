@@ -16,7 +16,6 @@ count is a sum over disjoint sets of new calls.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession

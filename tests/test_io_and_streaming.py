@@ -7,7 +7,6 @@ import os
 import zlib
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from glassbox.functions.png import decode_png, encode_png
 from glassbox.sources import csv as csv_io
