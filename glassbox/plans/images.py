@@ -215,3 +215,14 @@ def image_explain_job(spark: SparkSession, tables_dir: str, num_samples: int = 5
         .select(F.col("id").alias("img_id"), "birdtype", "prediction", "correct", F.lit("lime").alias("method"),
                 "class", F.col("feature").cast("int").alias("feature"), "weight")
     return ig.unionByName(lime)
+
+
+def annotation_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every manifest image with its split flag (NULL when the split list lacks it)."""
+    return _manifest(spark, tables_dir).join(_splits(spark, tables_dir).select("img_id", "split"),
+                                             "img_id", "left")
+
+
+def subset_filter(spark: SparkSession, tables_dir: str, train_value: int = 1) -> DataFrame:
+    """The annotated images of one split (training by default)."""
+    return annotation_table(spark, tables_dir).where(F.col("split") == train_value)

@@ -226,6 +226,36 @@ def text_robustness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return perturb.robustness_sweep(clean, audit_text_scorer(), "review_id", "text", noises)
 
 
+def robustness_sweep(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Flip rate and confidence shift under each of the three word-level noises.
+
+    Polarity swaps, negation removal and keyed typos are applied to the full
+    text of every clean review, each variant is truncated and rescored, and
+    all variants of a review are scored in the same pass.
+    """
+    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    noises = {
+        "polarity_swap": lambda t, _id: rewrite.token_swap(t, rewrite.POLARITY_SWAPS)[0],
+        "remove_negations": lambda t, _id: rewrite.remove_tokens(t, rewrite.NEGATIONS)[0],
+        "typos": lambda t, rid: rewrite.inject_typos(t, rid, seed=seed)[0],
+    }
+    return perturb.robustness_sweep(clean, audit_text_scorer(), "review_id", "text", noises)
+
+
+def stack_results(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """The selected example reviews of two selections stacked, duplicates kept.
+
+    ``selection`` names where a row comes from: the two most confident per
+    predicted label, or the seeded pick per (truth, correct) cell. A review
+    chosen by both appears twice.
+    """
+    top = top_confident_per_class(spark, tables_dir).select(
+        F.lit("top_confident").alias("selection"), "review_id", "label", "confidence")
+    picks = confusion_examples(spark, tables_dir, seed).select(
+        F.lit("confusion_example").alias("selection"), "review_id", "label", "confidence")
+    return top.unionByName(picks)
+
+
 def typo_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Flip rate and confidence shift when keyed typos are injected."""
     clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
