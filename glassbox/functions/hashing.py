@@ -5,7 +5,12 @@ row's identifiers. Retries, repartitioning and other engines therefore agree
 on every sample, split and perturbation.
 
 ``h = int(md5("seed|tag|id|...")[:13], 16)`` is a 52-bit integer and
-``u = h / 2**52`` lies in [0, 1) exactly as a double.
+``u = h / 2**52`` lies in [0, 1) exactly as a double. Spark expressions and
+DuckDB SQL compute the same ``h``.
+
+Inside Arrow batches, where one row needs hundreds of draws (LIME masks),
+a row's draws form a stream: one keyed ``h`` seeds SplitMix64 steps
+``mix64(h + i G)``, vectorised with numpy.
 """
 
 from __future__ import annotations
@@ -69,3 +74,23 @@ def mix64(x):
 
 # 2^64 divided by the golden ratio: the SplitMix64 counter step.
 GOLDEN = 0x9E3779B97F4A7C15
+
+
+def py_keyed_stream(n: int, *parts):
+    """``n`` well-mixed 64-bit draws for counters 0..n-1 from one keyed hash.
+
+    Element i is ``mix64(h(parts) + i G)``: a per-row stream of draws that,
+    like every keyed draw, depends only on the key and the counter.
+    """
+    import numpy as np
+
+    base = np.uint64(py_keyed_hash(*parts))
+    with np.errstate(over="ignore"):
+        return mix64(base + np.arange(n, dtype=np.uint64) * np.uint64(GOLDEN))
+
+
+def unit_interval(draws):
+    """Uniform doubles in [0, 1) from 64-bit draws (their top 53 bits)."""
+    import numpy as np
+
+    return (np.asarray(draws, dtype=np.uint64) >> np.uint64(11)).astype(np.float64) / float(2 ** 53)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glassbox.functions.arrays import bind
 
 # Unicode White_Space code points: U+0009-000D, U+0020, U+0085, U+00A0,
 # U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
@@ -76,28 +75,20 @@ def join_tokens(arr) -> Column:
     return F.array_join(arr, " ")
 
 
-def count_token_matches(text, words) -> Column:
-    """Occurrences of any of ``words`` as a whole white-space token.
+def token_matches(text, words) -> Column:
+    """The tokens of ``text`` that are in ``words``, in order (repeats kept).
 
-    Every white-space character becomes two spaces and the text is padded
-    with a space at each end, so each token stands between spaces and no
-    two tokens share one. A word then occurs as a token exactly where
-    " word " occurs, and each count is a literal replace and two lengths:
-    generated code with no regex and no token array.
+    Every white-space character becomes two plain spaces and the text is
+    padded with a space at each end, so each token stands between spaces and
+    no two tokens share one. One scan with an ASCII-only pattern then finds
+    " word " for every listed word: generated code, no Unicode character
+    classes and no token array of the whole text.
     """
     words = [w for w in dict.fromkeys(words) if w and not any(c in WHITE_SPACE_CHARS for c in w)]
     t = _col(text)
     if not words:
-        return F.when(t.isNotNull(), F.lit(0))
+        return F.when(t.isNotNull(), F.array().cast("array<string>"))
     spaced = F.translate(t, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
     padded = F.concat(F.lit(" "), F.replace(spaced, F.lit(" "), F.lit("  ")), F.lit(" "))
-
-    def count(p):
-        total = None
-        for w in words:
-            needle = f" {w} "
-            n = ((F.length(p) - F.length(F.replace(p, F.lit(needle), F.lit("")))) / F.lit(len(needle))).cast("int")
-            total = n if total is None else total + n
-        return total
-
-    return bind(padded, count)
+    alternatives = "|".join("".join(c if c.isalnum() else "\\" + c for c in w) for w in words)
+    return F.regexp_extract_all(padded, F.lit(f" ({alternatives}) "), 1)

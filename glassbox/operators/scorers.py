@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import bind
-from glassbox.functions.text import count_token_matches, truncate
+from glassbox.functions.text import token_matches, truncate
 from glassbox.session import ship_package
 
 TEXT_SCORE_TYPE = "struct<z:int,label:string,confidence:double,p_positive:double>"
@@ -54,14 +54,21 @@ class LexiconScorer:
     def z(self, text) -> Column:
         """Positive minus negative whole-token matches of the lower-cased text.
 
-        Counting runs on literal string functions in generated code (see
-        ``count_token_matches``); no token array is built. A word in both
-        lists counts as positive.
+        The listed words are found in one scan (``token_matches``); the few
+        matches are then counted per list. A word in both lists counts as
+        positive.
         """
         low = F.lower(truncate(text, self.max_chars))
-        positive = self.positive
-        negative = [w for w in self.negative if w not in set(positive)]
-        return (count_token_matches(low, positive) - count_token_matches(low, negative)).cast("int")
+        positive = list(dict.fromkeys(self.positive))
+        negative = [w for w in dict.fromkeys(self.negative) if w not in set(positive)]
+        pos = F.array(*[F.lit(w) for w in positive]).cast("array<string>")
+        neg = F.array(*[F.lit(w) for w in negative]).cast("array<string>")
+
+        def count(found):
+            return (F.size(F.filter(found, lambda x: F.array_contains(pos, x)))
+                    - F.size(F.filter(found, lambda x: F.array_contains(neg, x))))
+
+        return bind(token_matches(low, positive + negative), count).cast("int")
 
     def score(self, text) -> Column:
         z = self.z(text)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import broadcast_scalar
-from glassbox.functions.hashing import GOLDEN, mix64, py_keyed_hash, py_keyed_uniform
+from glassbox.functions.hashing import GOLDEN, mix64, py_keyed_stream, unit_interval
 from glassbox.functions.text import WORD_CHARS, truncate
 from glassbox.operators.fanout import spread
 from glassbox.session import ship_package
@@ -105,13 +105,15 @@ def fit_surrogates(neighbourhood: DataFrame, id_type: str, num_features: int | N
 def _deletion_masks(rid, d: int, num_samples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Keep-masks (samples x words) and kept counts of one row's variants.
 
-    Sample 0 keeps everything. Sample s >= 1 removes ``k = 1 + floor(u d)``
-    distinct words, ``u`` keyed by (seed, id, s); the removed words are the
-    k of smallest rank, word j's rank being ``mix64(h(seed, id, s) + j G)``.
+    Sample 0 keeps everything. Sample s >= 1 removes ``k = 1 + floor(u_s d)``
+    distinct words; the removed words are the k of smallest rank, word j's
+    rank being ``mix64(b_s + j G)``. ``u_s`` and ``b_s`` are element s of the
+    keyed streams (seed, "lime_count", id) and (seed, "lime_word", id).
     """
-    bases = np.array([py_keyed_hash(seed, "lime_word", rid, s) for s in range(num_samples)], dtype=np.uint64)
-    k = np.array([0] + [1 + int(py_keyed_uniform(seed, "lime_count", rid, s) * d)
-                        for s in range(1, num_samples)])
+    u = unit_interval(py_keyed_stream(num_samples, seed, "lime_count", rid))
+    bases = py_keyed_stream(num_samples, seed, "lime_word", rid)
+    k = np.minimum(1 + np.floor(u * d).astype(np.int64), d)
+    k[0] = 0
     with np.errstate(over="ignore"):
         ranks = mix64(bases[:, None] + np.arange(d, dtype=np.uint64)[None, :] * np.uint64(GOLDEN))
     position = np.argsort(np.argsort(ranks, axis=1, kind="stable"), axis=1, kind="stable")
@@ -140,11 +142,12 @@ def _variant_batches(batches, id_type, num_samples: int, seed: int, rows_per_bat
 
     for batch in batches:
         cols = batch.to_pydict()
-        for rid, words, pieces, pidx in zip(cols["id"], cols["words"], cols["_pieces"], cols["_pidx"]):
+        for rid, words, pieces in zip(cols["id"], cols["words"], cols["_pieces"]):
             d = len(words)
             mask, kept = _deletion_masks(rid, d, num_samples, seed)
             pcs = np.asarray(pieces, dtype=object)
-            idx = np.asarray(pidx, dtype=np.int64)
+            position = {w: j for j, w in enumerate(words)}
+            idx = np.array([position.get(p, -1) for p in pieces], dtype=np.int64)
             keep_piece = np.ones((num_samples, len(idx)), dtype=bool)
             at_word = idx >= 0
             keep_piece[:, at_word] = mask[:, idx[at_word]]
@@ -172,10 +175,10 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
     is ``sqrt(exp(-(100 (1 - sqrt(k/d)))^2 / kernel_width^2))``. Texts
     without words give no rows.
 
-    Spark cuts each text into pieces (words and separators) and records
-    each piece's word index, once per row. The variants of a row are then
-    drawn together in an Arrow batch: numpy ranks the words of all samples
-    at once, a variant's text is one join of its kept pieces, and the
+    Spark cuts each text into pieces (words and separators), once per row.
+    The variants of a row are then drawn together in an Arrow batch: each
+    piece is looked up once in a word index, numpy ranks the words of all
+    samples at once, a variant's text is one join of its kept pieces, and the
     variant rows are written straight into Arrow arrays. Rows are spread
     over tasks first, because each becomes ``num_samples`` rows.
 
@@ -190,8 +193,7 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
         "id",
         F.array_distinct(F.regexp_extract_all("_t", F.lit(f"({WORD})"), 1)).alias("words"),
         F.regexp_extract_all("_t", F.lit(PIECE), 1).alias("_pieces"))
-    base = base.where(F.size("words") > 0).withColumn(
-        "_pidx", F.transform("_pieces", lambda p: F.array_position(F.col("words"), p).cast("int") - 1))
+    base = base.where(F.size("words") > 0)
     id_type = df.schema[id_col].dataType.simpleString()
     arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
     schema = (f"id {id_type}, sample int, words array<string>, mask array<boolean>, "
@@ -292,11 +294,10 @@ def segment_masks(image_id, d: int, num_samples: int, seed: int) -> np.ndarray:
     """Keep-masks (samples x segments) of one image's neighbourhood.
 
     Sample 0 keeps every segment. In sample s >= 1 segment j is kept when
-    ``mix64(h(seed, id, s) + j G) / 2^64 < 0.5``: one keyed md5 per sample,
-    the segment draws derived from it with numpy.
+    ``mix64(b_s + j G) / 2^64 < 0.5``, ``b_s`` being element s of the keyed
+    stream (seed, "lime_segment", id).
     """
-    bases = np.array([py_keyed_hash(seed, "lime_segment", image_id, s) for s in range(num_samples)],
-                     dtype=np.uint64)
+    bases = py_keyed_stream(num_samples, seed, "lime_segment", image_id)
     with np.errstate(over="ignore"):
         draws = mix64(bases[:, None] + np.arange(d, dtype=np.uint64)[None, :] * np.uint64(GOLDEN))
     masks = draws < np.uint64(1 << 63)

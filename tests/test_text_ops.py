@@ -151,3 +151,14 @@ def test_lime_text_ranks_the_planted_word_first(spark):
     top2 = max(by_id[2], key=lambda r: abs(r["weight"]))
     assert (top2["feature"], top2["class"]) == ("poor", 0) and top2["weight"] > 0
     assert [r["feature"] for r in by_id[3]] == ["great"]
+
+
+def test_lexicon_scorer_with_shared_and_special_words(spark):
+    from glassbox.operators.scorers import LexiconScorer
+
+    scorer = LexiconScorer(["good", "a+b", "good"], ["good", "bad"])
+    rows = [(1, "good a+b bad\tbad"), (2, "GOOD good　good"), (3, "aab a+b. bad,"), (4, None), (5, "")]
+    got = dict(spark.createDataFrame(rows, "id long, text string")
+               .select("id", scorer.z(F.col("text"))).collect())
+    # 'good' is in both lists and counts as positive; 'a+b' matches literally.
+    assert got == {1: 0, 2: 3, 3: 0, 4: None, 5: 0}
