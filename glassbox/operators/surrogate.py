@@ -346,6 +346,29 @@ def image_neighbourhood(df: DataFrame, id_col: str, n_segments_col: str, num_sam
     return out.withColumn("weight", F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width))))
 
 
+def _image_neighbourhood_scores(image_id, h: int, w: int, data: bytes, segments, classifier,
+                                num_samples: int, seed: int, hide_color: int, kernel_width: float,
+                                batch: int):
+    """Masks, proximity weights and class probabilities of one image's variants.
+
+    Variants are built and scored ``batch`` at a time, so at most ``batch``
+    masked copies of the image exist at once.
+    """
+    img = np.frombuffer(data, dtype=np.uint8).reshape(h, w, 3).astype(np.float64) / 255.0
+    seg = np.asarray(segments, dtype=np.int64).reshape(h, w)
+    d = int(seg.max()) + 1
+    masks = segment_masks(image_id, d, num_samples, seed)
+    probs = []
+    for start in range(0, num_samples, batch):
+        pix = masks[start:start + batch][:, seg]
+        imgs = np.where(pix[..., None], img[None], hide_color / 255.0)
+        logits = classifier.logits(imgs)
+        e = np.exp(logits - logits.max(axis=1, keepdims=True))
+        probs.append(e / e.sum(axis=1, keepdims=True))
+    dist = 1.0 - np.sqrt(masks.sum(axis=1) / d)
+    return masks, np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2)), np.concatenate(probs)
+
+
 def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_samples: int = 500,
                                top_labels: int = 2, hide_color: int = 0, seed: int = 33,
                                kernel_width: float = 0.25, batch: int = 100) -> DataFrame:
@@ -364,42 +387,48 @@ def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_sampl
     def run(batches):
         for pdf in batches:
             out = []
-            for _, r in pdf.iterrows():
-                h, w = int(r["height"]), int(r["width"])
-                img = np.frombuffer(r["data"], dtype=np.uint8).reshape(h, w, 3).astype(np.float64) / 255.0
-                seg = np.asarray(r["segments"], dtype=np.int64).reshape(h, w)
-                d = int(seg.max()) + 1
-                masks = segment_masks(r[id_col], d, num_samples, seed)
-                probs = []
-                for start in range(0, num_samples, batch):
-                    m = masks[start:start + batch]
-                    pix = m[:, seg]
-                    imgs = np.where(pix[..., None], img[None], hide_color / 255.0)
-                    logits = classifier.logits(imgs)
-                    e = np.exp(logits - logits.max(axis=1, keepdims=True))
-                    probs.append(e / e.sum(axis=1, keepdims=True))
-                P = np.concatenate(probs)
+            for image_id, h, w, data, segments in zip(pdf[id_col], pdf["height"], pdf["width"], pdf["data"],
+                                                      pdf["segments"]):
+                masks, wts, P = _image_neighbourhood_scores(image_id, int(h), int(w), data, segments, classifier,
+                                                            num_samples, seed, hide_color, kernel_width, batch)
                 classes = [int(c) for c in np.argsort(-P[0], kind="stable")[:top_labels]]
-                k = masks.sum(axis=1)
-                dist = 1.0 - np.sqrt(k / d)
-                wts = np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2))
                 for s in range(num_samples):
-                    out.append((r[id_col], s, masks[s].tolist(), float(wts[s]), P[s].tolist(), classes))
+                    out.append((image_id, s, masks[s].tolist(), float(wts[s]), P[s].tolist(), classes))
             yield pd.DataFrame(out, columns=["id", "sample", "mask", "weight", "probability", "classes"])
 
     return spread(df.select(id_col, "height", "width", "data", "segments"), id_col).mapInPandas(run, schema)
 
 
 def lime_image(df: DataFrame, classifier, id_col: str, num_samples: int = 500, top_labels: int = 2,
-               hide_color: int = 0, seed: int = 33) -> DataFrame:
+               hide_color: int = 0, seed: int = 33, kernel_width: float = 0.25, alpha: float = 1.0,
+               batch: int = 100) -> DataFrame:
     """Segment weights for the ``top_labels`` most probable classes of each image.
 
-    Every segment is fitted with ridge alpha 1. Output: id, class, feature
-    (segment id), weight, intercept, r2.
+    The classifier is a batch callback, so an image's whole explanation -
+    drawing the masks, building and scoring the variants, and the weighted
+    ridge fits (every segment, ``alpha``) - runs in the task that holds the
+    image. Nothing but the coefficients leaves it: no variant rows and no
+    shuffle. Output: id, class, feature (segment id), weight, intercept, r2.
     """
-    nb = scored_image_neighbourhood(df, classifier, id_col, num_samples, top_labels, hide_color, seed)
+    ship_package(df.sparkSession)
     id_type = df.schema[id_col].dataType.simpleString()
-    return fit_surrogates(nb, id_type, None, alpha=1.0)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for image_id, h, w, data, segments in zip(pdf[id_col], pdf["height"], pdf["width"], pdf["data"],
+                                                      pdf["segments"]):
+                masks, wts, P = _image_neighbourhood_scores(image_id, int(h), int(w), data, segments, classifier,
+                                                            num_samples, seed, hide_color, kernel_width, batch)
+                Z = masks.astype(np.float64)
+                for c in sorted({int(c) for c in np.argsort(-P[0], kind="stable")[:top_labels]}):
+                    beta, intercept, r2 = weighted_ridge(Z, P[:, c], wts, alpha)
+                    rows += [(image_id, c, str(j), float(b), float(intercept), float(r2))
+                             for j, b in enumerate(beta)]
+            yield pd.DataFrame(rows, columns=["id", "class", "feature", "weight", "intercept", "r2"])
+
+    return spread(df.select(id_col, "height", "width", "data", "segments"), id_col).mapInPandas(
+        run, SURROGATE_SCHEMA.format(id_type=id_type))
 
 
 def explanation_mask(weights: DataFrame, images: DataFrame, id_col: str, class_col: str = "prediction",

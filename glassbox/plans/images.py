@@ -166,8 +166,10 @@ def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("path", "logits", "probability", "prediction")
 
 
-def _segmented(spark, d, cell: int = 4) -> DataFrame:
-    return grid_segments(spark, d, cell).join(_decoded(spark, d).select("path", "data"), "path")
+def segmented_images(spark: SparkSession, tables_dir: str, cell: int = 4) -> DataFrame:
+    """Decodable images with their grid segments: one decode, segments as an expression."""
+    return _decoded(spark, tables_dir).withColumn(
+        "segments", images.grid_segments(F.col("height"), F.col("width"), cell))
 
 
 def image_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:
@@ -178,7 +180,7 @@ def image_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int =
 
 def lime_image(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:
     """Segment weights for the two most probable classes of every image."""
-    seg = grid_segments(spark, tables_dir).join(_decoded(spark, tables_dir).select("path", "data"), "path")
+    seg = segmented_images(spark, tables_dir)
     return surrogate.lime_image(seg, images.BrightPatchClassifier(), "path", num_samples, 2, 0, SEED) \
         .withColumnRenamed("id", "path")
 
@@ -186,7 +188,7 @@ def lime_image(spark: SparkSession, tables_dir: str, num_samples: int = 500) ->
 def explanation_mask(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:
     """Pixel mask of the ten most influential segments for each image's predicted class."""
     clf = images.BrightPatchClassifier()
-    seg = grid_segments(spark, tables_dir).join(_decoded(spark, tables_dir).select("path", "data"), "path")
+    seg = segmented_images(spark, tables_dir)
     scored = images.score_images(seg, clf)
     weights = surrogate.lime_image(seg, clf, "path", num_samples, 2, 0, SEED)
     out = surrogate.explanation_mask(weights, scored.select("path", "prediction", "segments"), "path")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from glassbox.operators import images, surrogate
 from glassbox.operators.reviews import clean_reviews
 from glassbox.operators.scorers import audit_text_scorer
-from glassbox.plans.images import _decoded, grid_segments
+from glassbox.plans.images import segmented_images
 from glassbox.sources.tables import read_table
 
 SEED = 33
@@ -29,7 +29,7 @@ def text_surrogates(spark: SparkSession, tables_dir: str, num_samples: int = 100
 
 
 def image_surrogates(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:
-    seg = grid_segments(spark, tables_dir).join(_decoded(spark, tables_dir).select("path", "data"), "path")
+    seg = segmented_images(spark, tables_dir)
     return surrogate.lime_image(seg, images.BrightPatchClassifier(), "path", num_samples, 2, 0, SEED)
 
 
