@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions.arrays import bind
-from glassbox.functions.text import token_matches, truncate
+from glassbox.functions.text import WHITE_SPACE_CHARS, token_matches, truncate
 from glassbox.session import ship_package
 
 TEXT_SCORE_TYPE = "struct<z:int,label:string,confidence:double,p_positive:double>"
@@ -74,6 +74,25 @@ class LexiconScorer:
         z = self.z(text)
         return self.from_z(z)
 
+    def p_positive_batch(self, texts) -> "np.ndarray":
+        """The same scorer over a Python batch of texts: P(POSITIVE) per text.
+
+        Used where texts are generated inside a Python task (LIME variants),
+        so they can be scored where they are made. Tokens are split on the
+        same white-space set as the Spark expression.
+        """
+        import numpy as np
+
+        table = {ord(c): " " for c in WHITE_SPACE_CHARS}
+        positive = set(self.positive)
+        negative = set(self.negative) - positive
+        z = np.empty(len(texts), dtype=np.float64)
+        for i, t in enumerate(texts):
+            toks = t[:self.max_chars].lower().translate(table).split(" ")
+            z[i] = sum(1 for w in toks if w in positive) - sum(1 for w in toks if w in negative)
+        conf = 1.0 / (1.0 + np.exp(-np.abs(z) / self.scale))
+        return np.where(z > 0, conf, 1.0 - conf)
+
     def from_z(self, z: Column) -> Column:
         def fields(v):
             label = F.when(v > 0, "POSITIVE").when(v.isNotNull(), "NEGATIVE")
@@ -108,6 +127,16 @@ class BatchTextScorer:
         self.predict = predict
         self.max_chars = max_chars
 
+    def p_positive_batch(self, texts) -> "np.ndarray":
+        """P(POSITIVE) per text, calling the wrapped function once for the batch."""
+        import numpy as np
+
+        cut = [t if self.max_chars is None else t[:self.max_chars] for t in texts]
+        labels, scores = self.predict(cut)
+        scores = np.asarray(scores, dtype=np.float64)
+        positive = np.array([str(lab).upper() == "POSITIVE" for lab in labels])
+        return np.where(positive, scores, 1.0 - scores)
+
     def score(self, text) -> Column:
         predict = self.predict
         ship_package(SparkSession.active())

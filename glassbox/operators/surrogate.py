@@ -212,29 +212,38 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
 FIT_TYPE = "array<struct<class:int,feature:string,weight:double,intercept:double,r2:double>>"
 
 
-def _fit_text_rows(ids, words, probs, classes, num_samples: int, seed: int, kernel_width: float,
-                   num_features: int | None, select_alpha: float, alpha: float) -> pd.Series:
-    out = []
-    for rid, ws, p, cl in zip(ids, words, probs, classes):
-        d = len(ws)
-        masks, kept = _deletion_masks(rid, d, num_samples, seed)
-        Z = masks.astype(np.float64)
-        dist = 100.0 * (1.0 - np.sqrt(kept / d))
-        w = np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2))
-        p = np.asarray(p, dtype=np.float64)
-        rows = []
-        for c in cl:
-            y = p if c == 1 else 1.0 - p
-            cols = np.arange(d)
-            if num_features is not None and d > num_features:
-                beta, _, _ = weighted_ridge(Z, y, w, select_alpha)
-                order = sorted(range(d), key=lambda j: (-abs(beta[j]), j))
-                cols = np.array(sorted(order[:num_features]))
-            beta, intercept, r2 = weighted_ridge(Z[:, cols], y, w, alpha)
-            rows += [{"class": int(c), "feature": ws[j], "weight": float(b), "intercept": float(intercept),
-                      "r2": float(r2)} for j, b in zip(cols, beta)]
-        out.append(rows)
-    return pd.Series(out)
+def _text_fit_rows(rid, words, pieces, scorer, num_samples: int, seed: int, kernel_width: float,
+                   classes: str, num_features: int | None, select_alpha: float, alpha: float) -> list:
+    """The whole explanation of one text: variants, scores and ridge fits."""
+    d = len(words)
+    masks, kept = _deletion_masks(rid, d, num_samples, seed)
+    pcs = np.asarray(pieces, dtype=object)
+    position = {w: j for j, w in enumerate(words)}
+    idx = np.array([position.get(p, -1) for p in pieces], dtype=np.int64)
+    keep_piece = np.ones((num_samples, len(idx)), dtype=bool)
+    at_word = idx >= 0
+    keep_piece[:, at_word] = masks[:, idx[at_word]]
+    p = np.asarray(scorer.p_positive_batch(["".join(pcs[row]) for row in keep_piece]), dtype=np.float64)
+    cls = [int(p[0] > 0.5)] if classes == "predicted" else [0, 1]
+    return _fit_classes(rid, words, masks, kept, p, cls, kernel_width, num_features, select_alpha, alpha)
+
+
+def _fit_classes(rid, words, masks, kept, p, cls, kernel_width, num_features, select_alpha, alpha) -> list:
+    d = len(words)
+    Z = masks.astype(np.float64)
+    dist = 100.0 * (1.0 - np.sqrt(kept / d))
+    w = np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2))
+    rows = []
+    for c in cls:
+        y = p if c == 1 else 1.0 - p
+        cols = np.arange(d)
+        if num_features is not None and d > num_features:
+            beta, _, _ = weighted_ridge(Z, y, w, select_alpha)
+            order = sorted(range(d), key=lambda j: (-abs(beta[j]), j))
+            cols = np.array(sorted(order[:num_features]))
+        beta, intercept, r2 = weighted_ridge(Z[:, cols], y, w, alpha)
+        rows += [(rid, int(c), words[j], float(b), float(intercept), float(r2)) for j, b in zip(cols, beta)]
+    return rows
 
 
 def text_surrogates(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
@@ -249,12 +258,17 @@ def text_surrogates(df: DataFrame, scorer, id_col: str, text_col: str, num_sampl
     ``select_alpha``, refitted with ``alpha``; otherwise every word is fitted
     with ``alpha``.
 
-    Variants are scored where they are drawn; only (id, sample, probability)
-    is shuffled, and exactly ``num_samples`` values are collected per text.
-    The masks are a pure function of (seed, id, sample, word count), so the
-    row-wise fit redraws them instead of receiving them. Output: id, class,
-    feature (word), weight, intercept, r2.
+    A scorer that can score a Python batch (``p_positive_batch``) explains
+    each text inside the task that holds it: the variants are made, scored
+    and fitted there, and only coefficients leave the task. Otherwise the
+    variants become rows scored by the scorer's Spark expression; then only
+    (id, sample, probability) is shuffled, exactly ``num_samples`` values
+    per text, and the row-wise fit redraws the masks from their keys.
+    Output: id, class, feature (word), weight, intercept, r2.
     """
+    if hasattr(scorer, "p_positive_batch"):
+        return _text_surrogates_in_task(df, scorer, id_col, text_col, num_samples, num_features, max_chars,
+                                        seed, classes, select_alpha, alpha, kernel_width)
     nb = text_neighbourhood(df, id_col, text_col, num_samples, max_chars, seed, kernel_width)
     s = scorer.score(F.col("text"))
     scored = nb.select("id", "sample", "words", s["p_positive"].alias("p"),
@@ -268,14 +282,42 @@ def text_surrogates(df: DataFrame, scorer, id_col: str, text_col: str, num_sampl
 
     @F.pandas_udf(FIT_TYPE)
     def fit(ids: pd.Series, words: pd.Series, probs: pd.Series, cl: pd.Series) -> pd.Series:
-        return _fit_text_rows(ids, words, probs, cl, num_samples, seed, kernel_width, num_features,
-                              select_alpha, alpha)
+        out = []
+        for rid, ws, p, c in zip(ids, words, probs, cl):
+            masks, kept = _deletion_masks(rid, len(ws), num_samples, seed)
+            rows = _fit_classes(rid, list(ws), masks, kept, np.asarray(p, dtype=np.float64), list(c),
+                                kernel_width, num_features, select_alpha, alpha)
+            out.append([{"class": r[1], "feature": r[2], "weight": r[3], "intercept": r[4], "r2": r[5]}
+                        for r in rows])
+        return pd.Series(out)
 
     fitted = per_text.select("id", fit(F.col("id"), F.col("words"), F.transform("_ps", lambda x: x["p"]),
                                        cls).alias("_f"))
     return fitted.select("id", F.inline("_f"))
 
 
+def _text_surrogates_in_task(df, scorer, id_col, text_col, num_samples, num_features, max_chars, seed,
+                             classes, select_alpha, alpha, kernel_width) -> DataFrame:
+    ship_package(df.sparkSession)
+    t = truncate(F.col(text_col), max_chars)
+    base = df.select(F.col(id_col).alias("id"), t.alias("_t")).select(
+        "id",
+        F.array_distinct(F.regexp_extract_all("_t", F.lit(f"({WORD})"), 1)).alias("words"),
+        F.regexp_extract_all("_t", F.lit(PIECE), 1).alias("_pieces"))
+    base = base.where(F.size("words") > 0)
+    id_type = df.schema[id_col].dataType.simpleString()
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for rid, words, pieces in zip(pdf["id"], pdf["words"], pdf["_pieces"]):
+                rows += _text_fit_rows(rid, list(words), list(pieces), scorer, num_samples, seed, kernel_width,
+                                       classes, num_features, select_alpha, alpha)
+            yield pd.DataFrame(rows, columns=["id", "class", "feature", "weight", "intercept", "r2"])
+
+    return spread(base, "id").mapInPandas(run, SURROGATE_SCHEMA.format(id_type=id_type))
+
+
 def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
               num_features: int = 10, max_chars: int = 512, seed: int = 33) -> DataFrame:
     """Word weights explaining each text's predicted class.

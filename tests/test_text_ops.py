@@ -162,3 +162,45 @@ def test_lexicon_scorer_with_shared_and_special_words(spark):
                .select("id", scorer.z(F.col("text"))).collect())
     # 'good' is in both lists and counts as positive; 'a+b' matches literally.
     assert got == {1: 0, 2: 3, 3: 0, 4: None, 5: 0}
+
+
+class ExpressionOnly:
+    """The audit scorer seen only through its Spark expression."""
+
+    def __init__(self, scorer):
+        self.scorer = scorer
+
+    def score(self, text):
+        return self.scorer.score(text)
+
+
+def test_lime_text_paths_agree(spark):
+    from glassbox.operators.surrogate import lime_text
+
+    rows = [(1, "the plot moved slowly but the ending was great and the music fine"),
+            (2, "not bad, not good: the best of a poor year"), (3, "great"), (4, "?!")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    in_task = lime_text(df, audit_text_scorer(), "id", "text", num_samples=60, num_features=4).collect()
+    as_rows = lime_text(df, ExpressionOnly(audit_text_scorer()), "id", "text", num_samples=60,
+                        num_features=4).collect()
+
+    def key(r):
+        return (r["id"], r["class"], r["feature"])
+
+    a, b = sorted(in_task, key=key), sorted(as_rows, key=key)
+    assert [key(r) for r in a] == [key(r) for r in b]
+    for x, y in zip(a, b):
+        assert abs(x["weight"] - y["weight"]) < 1e-9 and abs(x["r2"] - y["r2"]) < 1e-9
+
+
+def test_python_lexicon_scorer_matches_spark_on_reviews(spark, sf001, data_root):
+    import os
+
+    import numpy as np
+
+    scorer = audit_text_scorer()
+    for folder in (sf001, os.path.join(data_root, "odd")):
+        rev = spark.read.parquet(f"{folder}/reviews.parquet").where(F.col("text").isNotNull())
+        rows = rev.select("text", scorer.score(F.col("text"))["p_positive"].alias("p")).collect()
+        got = scorer.p_positive_batch([r["text"] for r in rows])
+        assert np.allclose(got, [r["p"] for r in rows], rtol=0, atol=1e-12)
