@@ -121,3 +121,21 @@ def test_exact_quantiles_match_numpy_linear(spark):
     got = grouped_exact_quantiles(df, "g", "v", [0.05, 0.5, 0.95], accuracy=200)
     for g, vals in (("a", a), ("b", b)):
         assert np.allclose(got[g], np.percentile(vals, [5, 50, 95]))
+
+
+def test_fit_surrogates_on_a_neighbourhood_table(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for rid in (1, 2):
+        for s in range(40):
+            m = [bool(x) for x in rng.integers(0, 2, 3)]
+            p1 = 0.2 + 0.5 * m[0] - 0.1 * m[2]
+            rows.append((rid, s, m, float(rng.uniform(0.2, 1.0)), [1 - p1, p1], [1]))
+    df = spark.createDataFrame(rows, "id long, sample int, mask array<boolean>, weight double, "
+                                     "probability array<double>, classes array<int>")
+    got = {(r["id"], r["feature"]): r["weight"] for r in surrogate.fit_surrogates(df, "bigint", None).collect()}
+    for rid in (1, 2):
+        sub = [r for r in rows if r[0] == rid]
+        Z = np.array([r[2] for r in sub], dtype=float)
+        beta, _, _ = surrogate.weighted_ridge(Z, np.array([r[4][1] for r in sub]), np.array([r[3] for r in sub]), 1.0)
+        assert np.allclose([got[(rid, str(j))] for j in range(3)], beta)
