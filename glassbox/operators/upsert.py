@@ -2,14 +2,17 @@
 
 The table lives in a folder with two parts:
 
-* ``ledger/v=<k>/`` - the distinct valid calls first seen in merge ``k``
-  (key, score_id). Merging a call already in the ledger changes nothing,
-  which makes a repeated batch a no-op.
-* ``current/v=<k>/`` - one row per (review, model, variant) after merge ``k``.
-
-A merge writes version ``k + 1`` of both and then a ``_committed_<k+1>``
-marker; readers use the highest committed version. A merge that dies
-half-way leaves an uncommitted version that the next merge overwrites.
+* ``ledger/v=<k>-<attempt>/`` - the distinct valid calls first seen in
+  merge ``k`` (key, score_id). Merging a call already in the ledger changes
+  nothing, which makes a repeated batch a no-op.
+* ``current/v=<k>-<attempt>/`` - one row per (review, model, variant) after
+  merge ``k``.
+
+A merge writes version ``k + 1`` of both under a fresh attempt name and then
+a ``_committed_<k+1>_<attempt>`` marker; readers use the highest committed
+version and, for each version, its committed attempt. A merge that dies
+half-way leaves folders no marker names: they are never read, and nothing
+is ever written over.
 Merges are order-independent: the newest call is a maximum and the call
 count is a sum over disjoint sets of new calls.
 """
@@ -17,6 +20,7 @@ count is a sum over disjoint sets of new calls.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +30,6 @@ from glassbox.operators.calls import KEY, valid_calls
 CURRENT_COLS = [*KEY, "score_id", "label", "score", "scored_at", "n_calls"]
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
 class ScoreTable:
     """A merge-on-write table keyed by review, model and variant."""
 
@@ -48,44 +44,52 @@ class ScoreTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def version(self) -> int:
+    def _attempts(self) -> dict[int, str]:
+        """Committed attempt of every committed version."""
         fs, p, _ = self._fs()
         if not fs.exists(p):
-            return 0
-        versions = [int(m.group(1)) for st in fs.listStatus(p)
-                    if (m := re.fullmatch(r"_committed_(\d+)", st.getPath().getName()))]
-        return max(versions, default=0)
+            return {}
+        found = {}
+        for st in fs.listStatus(p):
+            m = re.fullmatch(r"_committed_(\d+)_([0-9a-f]+)", st.getPath().getName())
+            if m:
+                found[int(m.group(1))] = m.group(2)
+        return found
 
-    def _commit(self, k: int) -> None:
+    def version(self) -> int:
+        return max(self._attempts(), default=0)
+
+    def _commit(self, k: int, attempt: str) -> None:
         fs, p, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(p, f"_committed_{k}"), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(p, f"_committed_{k}_{attempt}"), False).close()
 
     # -- reading ---------------------------------------------------------------
     def current(self) -> DataFrame:
-        k = self.version()
-        if k == 0:
+        attempts = self._attempts()
+        if not attempts:
             schema = ("review_id long, model_name string, variant string, score_id long, "
                       "label string, score double, scored_at timestamp, n_calls long")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/current/v={k}").select(*CURRENT_COLS)
+        k = max(attempts)
+        return self.spark.read.parquet(f"{self.path}/current/v={k}-{attempts[k]}").select(*CURRENT_COLS)
 
     def ledger(self) -> DataFrame | None:
-        k = self.version()
-        if k == 0:
+        attempts = self._attempts()
+        if not attempts:
             return None
-        paths = [f"{self.path}/ledger/v={i}" for i in range(1, k + 1)]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*[f"{self.path}/ledger/v={i}-{a}" for i, a in sorted(attempts.items())])
 
     # -- merging ---------------------------------------------------------------
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of raw log rows; returns the new version."""
         k = self.version()
+        attempt = uuid.uuid4().hex[:12]
         calls = valid_calls(batch).dropDuplicates(["score_id"]).select(
             *KEY, "score_id", "label", "score", "scored_at")
         seen = self.ledger()
         new = calls if seen is None else calls.join(seen.select("score_id"), "score_id", "left_anti")
-        ledger_path = f"{self.path}/ledger/v={k + 1}"
-        new.write.mode("overwrite").parquet(ledger_path)
+        ledger_path = f"{self.path}/ledger/v={k + 1}-{attempt}"
+        new.write.mode("errorifexists").parquet(ledger_path)
         new = self.spark.read.parquet(ledger_path)
         delta = new.groupBy(*KEY).agg(
             F.max(F.struct("scored_at", "score_id", "label", "score")).alias("c"),
@@ -96,6 +100,6 @@ class ScoreTable:
             F.max("c").alias("c"), F.sum("n_calls").alias("n_calls"))
         out = merged.select(*KEY, "c.score_id", "c.label", "c.score", "c.scored_at",
                             F.col("n_calls").cast("long").alias("n_calls"))
-        out.write.mode("overwrite").parquet(f"{self.path}/current/v={k + 1}")
-        self._commit(k + 1)
+        out.write.mode("errorifexists").parquet(f"{self.path}/current/v={k + 1}-{attempt}")
+        self._commit(k + 1, attempt)
         return k + 1

@@ -159,15 +159,15 @@ def score_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
               .when(F.col("score").isNull() | (F.col("score") < 0.5) | (F.col("score") > 1.0), "bad_score")
               .when(F.col("_exists").isNull(), "orphan"))
     tagged = checked.withColumn("reason", reason).drop("_exists")
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/_tagged")
+    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out}/_tagged")
     tagged = spark.read.parquet(f"{out}/_tagged")
     clean = tagged.where(F.col("reason").isNull()).select(
         "score_id", "review_id", "model_name", "variant", "label", "score",
         F.when(F.col("label") == "POSITIVE", F.col("score")).otherwise(F.lit(1.0) - F.col("score"))
         .alias("p_positive"), "scored_at")
-    clean.write.mode("overwrite").parquet(f"{out}/scores")
+    clean.write.mode("errorifexists").parquet(f"{out}/scores")
     tagged.where(F.col("reason").isNotNull()).select("score_id", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -183,14 +183,14 @@ def review_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
               .when(~F.col("polarity").isin(1, 2), "bad_polarity")
               .when(~text.has_content("text"), "empty_text"))
     tagged = rev.withColumn("reason", reason)
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/_tagged")
+    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out}/_tagged")
     tagged = spark.read.parquet(f"{out}/_tagged")
     late_days = F.floor((F.unix_micros("ingested_at") - F.unix_micros("created_at")) / F.lit(86_400_000_000))
     clean = tagged.where(F.col("reason").isNull()).select(
         "review_id", "product_id", "polarity", truth_label().alias("label"), "text",
         F.lower(text.strip_ws("lang")).alias("lang"), "created_at", "ingested_at",
         late_days.cast("int").alias("late_days"))
-    clean.write.mode("overwrite").parquet(f"{out}/reviews")
+    clean.write.mode("errorifexists").parquet(f"{out}/reviews")
     tagged.where(F.col("reason").isNotNull()).select("review_id", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/reviews")

@@ -53,12 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's output."""
+    """A new, unique path under the checkpoint root for one run's output.
+
+    The folder itself is not created: writers create it, and since writers
+    refuse to replace an existing path, nothing is ever written over.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/glassbox/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/glassbox/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()

@@ -32,7 +32,8 @@ WRITE_ONLY = {"nullValue": "", "emptyValue": '""'}
 READ_ONLY = {"nullValue": "\u0000"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files under ``path``; an existing path is an error unless ``mode`` says otherwise."""
     (df.write.mode(mode).options(**OPTIONS).options(**WRITE_ONLY)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("lineSep", "\n").csv(path))
