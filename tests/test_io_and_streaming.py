@@ -53,6 +53,7 @@ def test_png_round_trip_and_broken_files(spark):
     blob = encode_png(rgb)
     h, w, data = decode_png(blob)
     assert (h, w) == (5, 4) and data == rgb.tobytes()
+    # Made-up files: one good PNG, one cut in half and one that is not an image at all.
     files = spark.createDataFrame(
         [("a.png", bytearray(blob)), ("cut.png", bytearray(blob[: len(blob) // 2])),
          ("junk.png", bytearray(b"not an image"))], "path string, content binary")
