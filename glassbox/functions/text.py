@@ -52,8 +52,13 @@ def word_count(text) -> Column:
 
 
 def has_content(text) -> Column:
-    """True when the text holds a character other than white space."""
-    return F.coalesce(F.regexp_like(_col(text), F.lit(f"[^{WHITE_SPACE}]")), F.lit(False))
+    """True when the text holds a character other than white space.
+
+    White space is mapped to plain spaces and trimmed: string functions in
+    generated code rather than a Unicode regex over the whole text.
+    """
+    spaced = F.translate(_col(text), WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    return F.coalesce(F.length(F.trim(spaced)) > 0, F.lit(False))
 
 
 def strip_ws(text) -> Column:
