@@ -494,3 +494,38 @@ def explanation_mask(weights: DataFrame, images: DataFrame, id_col: str, class_c
     mask = F.zip_with(F.col("segments"), broadcast_scalar(F.col("segments"), m),
                       lambda s, mm: F.coalesce(F.try_element_at(mm, s), F.lit(0)))
     return joined.withColumn("mask", mask).drop("_m")
+
+
+def lime_image_masks(df: DataFrame, classifier, id_col: str, num_samples: int = 500, num_features: int = 10,
+                     hide_color: int = 0, seed: int = 33, kernel_width: float = 0.25, alpha: float = 1.0,
+                     batch: int = 100) -> DataFrame:
+    """``explanation_mask`` of each image's predicted class, computed where the image is.
+
+    The same result as ``lime_image`` followed by ``explanation_mask``: the
+    predicted class is the most probable class of the unmasked image, its
+    segments are fitted with ridge ``alpha``, and the ``num_features``
+    segments of largest |weight| (ties by segment id) mark their pixels +1
+    or -1 by sign. Done in one task per image: one decode, no join.
+    Input rows: id_col, height, width, data, segments. Output: id,
+    prediction, mask (per pixel, row-major).
+    """
+    ship_package(df.sparkSession)
+    id_type = df.schema[id_col].dataType.simpleString()
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for image_id, h, w, data, segments in zip(pdf[id_col], pdf["height"], pdf["width"], pdf["data"],
+                                                      pdf["segments"]):
+                masks, wts, P = _image_neighbourhood_scores(image_id, int(h), int(w), data, segments, classifier,
+                                                            num_samples, seed, hide_color, kernel_width, batch)
+                pred = int(np.argsort(-P[0], kind="stable")[0])
+                beta, _, _ = weighted_ridge(masks.astype(np.float64), P[:, pred], wts, alpha)
+                top = sorted(range(len(beta)), key=lambda j: (-abs(beta[j]), j))[:num_features]
+                sign = np.zeros(len(beta), dtype=np.int32)
+                sign[top] = np.where(beta[top] > 0, 1, -1)
+                out.append((image_id, pred, sign[np.asarray(segments, dtype=np.int64)]))
+            yield pd.DataFrame(out, columns=["id", "prediction", "mask"])
+
+    return spread(df.select(id_col, "height", "width", "data", "segments"), id_col).mapInPandas(
+        run, f"id {id_type}, prediction int, mask array<int>")

@@ -186,13 +186,14 @@ def lime_image(spark: SparkSession, tables_dir: str, num_samples: int = 500) ->
 
 
 def explanation_mask(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:
-    """Pixel mask of the ten most influential segments for each image's predicted class."""
-    clf = images.BrightPatchClassifier()
-    seg = segmented_images(spark, tables_dir)
-    scored = images.score_images(seg, clf)
-    weights = surrogate.lime_image(seg, clf, "path", num_samples, 2, 0, SEED)
-    out = surrogate.explanation_mask(weights, scored.select("path", "prediction", "segments"), "path")
-    return out.select("path", "prediction", "mask")
+    """Pixel mask of the ten most influential segments for each image's predicted class.
+
+    Each image is decoded once and explained, fitted and masked in its own
+    task; only (path, prediction, mask) leaves it.
+    """
+    out = surrogate.lime_image_masks(segmented_images(spark, tables_dir), images.BrightPatchClassifier(),
+                                     "path", num_samples, 10, 0, SEED)
+    return out.select(F.col("id").alias("path"), "prediction", "mask")
 
 
 def image_explain_job(spark: SparkSession, tables_dir: str, num_samples: int = 500) -> DataFrame:

@@ -34,3 +34,25 @@ def test_lime_image_points_at_the_bright_patch(spark):
     top = max(pos, key=lambda r: abs(r["weight"]))
     assert top["feature"] == "0" and top["weight"] > 0
     assert {r["class"] for r in out} == {0, 1}
+
+
+def test_in_task_masks_equal_weights_joined_to_segments(spark):
+    # Made-up 8x12 images: random pixels with a bright top-left block in one of them.
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(4):
+        img = rng.integers(0, 256, size=(8, 12, 3), dtype=np.uint8)
+        if i == 0:
+            img[:4, :6] = 255
+        rows.append((i, 8, 12, bytearray(img.tobytes())))
+    df = spark.createDataFrame(rows, "id long, height int, width int, data binary")
+    seg = df.withColumn("segments", images.grid_segments(F.col("height"), F.col("width"), 4))
+    clf = images.BrightPatchClassifier()
+    in_task = {r["id"]: (r["prediction"], list(r["mask"]))
+               for r in surrogate.lime_image_masks(seg, clf, "id", num_samples=120, num_features=3).collect()}
+    weights = surrogate.lime_image(seg, clf, "id", num_samples=120)
+    scored = images.score_images(seg, clf).select("id", "prediction", "segments")
+    joined = {r["id"]: (r["prediction"], list(r["mask"]))
+              for r in surrogate.explanation_mask(weights, scored, "id", num_features=3).collect()}
+    assert in_task == joined
+    assert sum(1 for v in in_task[0][1] if v != 0) == 3 * 16
