@@ -10,7 +10,7 @@ from glassbox.functions.text import normalise_label
 from glassbox.operators import calls as C
 from glassbox.operators import metrics
 from glassbox.operators.joins import salted_lookup_join
-from glassbox.operators.reviews import clean_reviews, distinct_by_key, truth_label
+from glassbox.operators.reviews import clean_reviews, distinct_by_key, is_clean, truth_label
 from glassbox.operators.upsert import ScoreTable
 from glassbox.session import fresh_dir
 from glassbox.sources.tables import read_table
@@ -75,16 +75,27 @@ def length_confidence_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per model: original-text accuracy, length correlation and flip rate per noise."""
+    """Per model: original-text accuracy, length correlation and flip rate per noise.
+
+    Reviews are read and deduplicated once, as a narrow table of id, truth
+    (clean reviews only) and word count, which serves both the accuracy and
+    the correlation.
+    """
     latest = _latest(spark, tables_dir)
     orig = latest.where(F.col("variant") == "original")
-    acc = orig.join(_clean_truth(spark, tables_dir), "review_id").groupBy("model_name").agg(
-        F.avg((F.col("label") == F.col("truth")).cast("double")).alias("accuracy"))
-    corr = _length_corr(spark, tables_dir).select("model_name", "corr")
+    rev = read_table(spark, tables_dir, "reviews").where(F.col("text").isNotNull())
+    facts = distinct_by_key(rev.select(
+        "review_id", F.when(is_clean(), truth_label()).alias("truth"),
+        text.word_count("text").alias("words")), "review_id")
+    joined = orig.join(facts, "review_id")
+    per_model = joined.groupBy("model_name").agg(
+        F.avg(F.when(F.col("truth").isNotNull(), (F.col("label") == F.col("truth")).cast("double")))
+        .alias("accuracy"),
+        metrics.pearson("words", "score").alias("corr"))
     flips = (C.flip_summary(C.paired_predictions(latest), ["model_name", "variant"])
              .groupBy("model_name").pivot("variant", NOISE_VARIANTS).agg(F.first("flip_rate")))
     flips = flips.select("model_name", *[F.col(v).alias(f"flip_{v}") for v in NOISE_VARIANTS])
-    return (acc.join(corr, "model_name", "left").join(flips, "model_name", "left")
+    return (per_model.where(F.col("accuracy").isNotNull()).join(flips, "model_name", "left")
             .select("model_name", "accuracy", "corr", *[f"flip_{v}" for v in NOISE_VARIANTS]))
 
 
