@@ -19,3 +19,19 @@ def test_stack_results_keeps_both_selections(spark, sf001):
     counts = {r["selection"]: r["count"] for r in stacked.groupBy("selection").count().collect()}
     assert counts["top_confident"] == reviews.top_confident_per_class(spark, sf001).count()
     assert counts["confusion_example"] == reviews.confusion_examples(spark, sf001).count()
+
+
+def test_seeded_jobs_do_not_depend_on_partitioning(spark, sf001):
+    from glassbox.plans import credit
+
+    jobs = [reviews.sample_n, reviews.shuffle_limit, reviews.confusion_examples, reviews.inject_typos,
+            credit.stratified_split]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows_of_spark(job(spark, sf001)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
