@@ -35,3 +35,36 @@ def test_seeded_jobs_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_labelled_images_match_a_brute_force_version(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from glassbox.functions.png import decode_png
+    from glassbox.plans import images
+
+    # Words that make a species a water bird.
+    water = {"albatross", "auklet", "cormorant", "frigatebird", "fulmar", "gull", "jaeger", "kittiwake",
+             "pelican", "puffin", "tern", "gadwall", "grebe", "mallard", "merganser", "guillemot", "loon"}
+    manifest = pq.read_table(f"{sf001}/image_manifest.parquet").to_pylist()
+    splits = {r["img_id"]: r["split"] for r in pq.read_table(f"{sf001}/image_splits.parquet").to_pylist()}
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{sf001}/image_files.parquet").to_pylist()}
+    want = {}
+    for m in manifest:
+        fields = m["img_filename"].split("/")[0].split(".")
+        species = fields[1].lower() if len(fields) > 1 and fields[1] else None
+        birdtype = None if species is None else (0 if water & set(species.split("_")) else 1)
+        split = splits.get(m["img_id"])
+        content = files.get("file:/data/birds/images/" + m["img_filename"])
+        status, pixels = "missing", (None, None, None)
+        if content is not None:
+            try:
+                pixels, status = decode_png(content), "ok"
+            except Exception:
+                status = "corrupt"
+        want[m["img_id"]] = (species, birdtype, None if split is None else split == 1, status, *pixels)
+    got = {r["img_id"]: (r["species"], r["birdtype"], r["train"], r["status"], r["height"], r["width"],
+                         None if r["data"] is None else bytes(r["data"]))
+           for r in images.labelled_images(spark, sf001).collect()}
+    assert got == want
+    assert {v[3] for v in want.values()} >= {"ok", "missing"}
