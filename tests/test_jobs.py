@@ -68,3 +68,28 @@ def test_labelled_images_match_a_brute_force_version(spark, sf001):
            for r in images.labelled_images(spark, sf001).collect()}
     assert got == want
     assert {v[3] for v in want.values()} >= {"ok", "missing"}
+
+
+def test_image_tensors_match_a_brute_force_version(spark, sf001):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from glassbox.functions.png import decode_png
+    from glassbox.plans import images
+
+    want = {}
+    for r in pq.read_table(f"{sf001}/image_files.parquet").to_pylist():
+        try:
+            h, w, data = decode_png(r["content"])
+        except Exception:
+            continue
+        want[r["path"]] = (h, w, data)
+    out = images.image_to_tensor(spark, sf001).collect()
+    assert {r["path"] for r in out} == set(want)
+    for r in out:
+        h, w, data = want[r["path"]]
+        assert list(r["shape"]) == [3, h, w]
+        pixels = np.frombuffer(data, dtype=np.uint8).reshape(h, w, 3)
+        expected = (pixels.astype(np.float32) / np.float32(255.0)).transpose(2, 0, 1).ravel()
+        assert np.allclose(np.asarray(r["tensor"], dtype=np.float32), expected, atol=1e-7)
+        assert bytes(r["roundtrip"]) == data
