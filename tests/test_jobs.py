@@ -93,3 +93,16 @@ def test_image_tensors_match_a_brute_force_version(spark, sf001):
         expected = (pixels.astype(np.float32) / np.float32(255.0)).transpose(2, 0, 1).ravel()
         assert np.allclose(np.asarray(r["tensor"], dtype=np.float32), expected, atol=1e-7)
         assert bytes(r["roundtrip"]) == data
+
+
+def test_grid_segments_match_a_brute_force_version(spark, sf001):
+    import math
+
+    from glassbox.plans import images
+
+    for r in images.grid_segments(spark, sf001).collect():
+        h, w = r["height"], r["width"]
+        per_row = math.ceil(w / 4)
+        want = [(y // 4) * per_row + x // 4 for y in range(h) for x in range(w)]
+        assert list(r["segments"]) == want
+        assert r["n_segments"] == math.ceil(h / 4) * per_row == len(set(want))
