@@ -106,3 +106,19 @@ def test_grid_segments_match_a_brute_force_version(spark, sf001):
         want = [(y // 4) * per_row + x // 4 for y in range(h) for x in range(w)]
         assert list(r["segments"]) == want
         assert r["n_segments"] == math.ceil(h / 4) * per_row == len(set(want))
+
+
+def test_resized_images_stay_within_each_channels_range(spark, sf001):
+    import numpy as np
+
+    from glassbox.plans import images
+
+    original = {r["path"]: r for r in images.image_scan(spark, sf001).where("ok").collect()}
+    for r in images.image_resize(spark, sf001).collect():
+        assert (r["height"], r["width"]) == (224, 224)
+        out = np.frombuffer(bytes(r["data"]), dtype=np.uint8).reshape(224, 224, 3)
+        o = original[r["path"]]
+        src = np.frombuffer(bytes(o["data"]), dtype=np.uint8).reshape(o["height"], o["width"], 3)
+        # Bilinear resampling averages neighbours, so it never leaves a channel's range.
+        assert (out.min(axis=(0, 1)) >= src.min(axis=(0, 1))).all()
+        assert (out.max(axis=(0, 1)) <= src.max(axis=(0, 1))).all()
