@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,6 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> str
 class ByteBpe:
     """Encoder and decoder, sent to the executors as one JSON string and built there once per Python process."""
 
-    _built: dict[int, tuple] = {}
-
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         ship_package(spark)
         self._json = spark.sparkContext.broadcast(tokenizer_json(read_ranks(ranks_path), pattern))
@@ -81,20 +80,19 @@ class ByteBpe:
         return encoded.mapInArrow(lambda batches: _decode(batches, source, ids), schema)
 
 
-def _tokenizer(source):
-    """The tokenizer of a broadcast, and the bytes of each token id."""
-    if source.id not in ByteBpe._built:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=4)
+def _tokenizer(json: str):
+    """The tokenizer, and the bytes of each token id."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-        made = Tokenizer.from_str(source.value)
-        of_character = {c: b for b, c in enumerate(byte_characters())}
-        tokens = made.get_vocab()
-        pieces = [b""] * (max(tokens.values(), default=-1) + 1)
-        for token, k in tokens.items():
-            pieces[k] = bytes(of_character[c] for c in token)
-        ByteBpe._built[source.id] = made, pieces
-    return ByteBpe._built[source.id]
+    made = Tokenizer.from_str(json)
+    of_character = {c: b for b, c in enumerate(byte_characters())}
+    tokens = made.get_vocab()
+    pieces = [b""] * (max(tokens.values(), default=-1) + 1)
+    for token, k in tokens.items():
+        pieces[k] = bytes(of_character[c] for c in token)
+    return made, pieces
 
 
 def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
@@ -103,7 +101,7 @@ def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
 
 
 def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer, _ = _tokenizer(source)
+    tokenizer, _ = _tokenizer(source.value)
     encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
     for block in text_blocks(batches, text, BATCH_BYTES):
         found = encode([t or "" for t in block.column(text).to_pylist()], add_special_tokens=False)
@@ -114,7 +112,7 @@ def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatc
 
 
 def _decode(batches, source, ids: str) -> Iterator[pa.RecordBatch]:
-    _, pieces = _tokenizer(source)
+    _, pieces = _tokenizer(source.value)
     for batch in batches:
         texts = [b"".join([pieces[k] for k in found or ()]).decode("utf-8", "replace") for found in batch.column(ids).to_pylist()]
         yield _appended(batch, pa.array(texts, pa.string()))
