@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, repeats, tokens
+from glassbox.llm import archives, near_copies, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -22,6 +22,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its class of near copies and the number of other texts similar to its own."""
+    found = near_copies.near_copies(read_table(spark, tables_dir, "documents"), threshold=0.8, shingle_words=5)
+    return found.select("doc_id", "class_id", "n_links", "is_first")
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Per document: token count, digest of the token ids, digest of the text decoded from them."""
     bpe = tokens.ByteBpe(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE))

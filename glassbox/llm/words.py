@@ -80,6 +80,14 @@ class Words:
         inside = np.arange(n, n + total) <= self.first[1:][self.document[:total]]
         return mix64(found[:total]), inside
 
+    def texts(self) -> np.ndarray:
+        """Hash of all words of each document; documents without words share theirs."""
+        total = len(self.hashes)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self.hashes * powers(BASE, total), dtype=np.uint64)])
+        starts = self.first[:-1]
+        shift = np.append(powers(INVERSE, total), np.uint64(0))[starts]
+        return mix64((sums[self.first[1:]] - sums[starts]) * shift)
+
     def shingles(self, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all ``n``-word sequences and where each document's begin, one longer than the documents.
 
