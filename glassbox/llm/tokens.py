@@ -11,11 +11,14 @@ be spread over several tokens.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +29,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, then words, numbers and other signs with one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 1 << 20
+BATCH_TOKENS = 1 << 18
 IDS = T.ArrayType(T.IntegerType())
 
 
@@ -82,7 +86,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=4)
 def _tokenizer(json: str):
-    """The tokenizer, and the bytes of each token id."""
+    """The tokenizer, the joined bytes of all tokens, and where each token id's begin."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -92,7 +96,7 @@ def _tokenizer(json: str):
     pieces = [b""] * (max(tokens.values(), default=-1) + 1)
     for token, k in tokens.items():
         pieces[k] = bytes(of_character[c] for c in token)
-    return made, pieces
+    return made, np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
 
 
 def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
@@ -101,7 +105,7 @@ def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
 
 
 def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer, _ = _tokenizer(source.value)
+    tokenizer, _, _ = _tokenizer(source.value)
     encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
     for block in text_blocks(batches, text, BATCH_BYTES):
         found = encode([t or "" for t in block.column(text).to_pylist()], add_special_tokens=False)
@@ -112,7 +116,15 @@ def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatc
 
 
 def _decode(batches, source, ids: str) -> Iterator[pa.RecordBatch]:
-    _, pieces = _tokenizer(source.value)
+    _, joined, edges = _tokenizer(source.value)
     for batch in batches:
-        texts = [b"".join([pieces[k] for k in found or ()]).decode("utf-8", "replace") for found in batch.column(ids).to_pylist()]
-        yield _appended(batch, pa.array(texts, pa.string()))
+        count = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(count) // BATCH_TOKENS
+        for at, to in itertools.pairwise([0, *np.flatnonzero(np.diff(group)) + 1, len(group)]):
+            block = batch.slice(at, to - at)
+            tokens = block.column(ids).flatten().to_numpy(zero_copy_only=False)
+            length = np.diff(edges)[tokens]
+            ends = np.cumsum(length)
+            data = joined[np.arange(ends[-1] if len(ends) else 0) + np.repeat(edges[tokens] - ends + length, length)].tobytes()
+            stops = np.append(0, ends)[np.cumsum(count[at:to])]
+            yield _appended(block, pa.array([data[i:j].decode("utf-8", "replace") for i, j in itertools.pairwise([0, *stops])], pa.string()))
