@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.llm.words import text_blocks
+from glassbox.operators.fanout import spread
 from glassbox.session import fresh_dir, ship_package
 
 FRAME_BYTES = 256 << 10
@@ -75,7 +76,7 @@ def read_records(index: DataFrame) -> DataFrame:
     those of the full payload all the same.
     """
     ship_package(index.sparkSession)
-    return index.repartition("archive", "frame").sortWithinPartitions("archive", "frame").mapInArrow(_read, RECORD_SCHEMA)
+    return spread(index, "archive", "frame").sortWithinPartitions("archive", "frame").mapInArrow(_read, RECORD_SCHEMA)
 
 
 def archive_round_trip(pages: DataFrame, folder: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, near_copies, repeats, tokens
+from glassbox.llm import archives, leaks, near_copies, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = archives.archive_round_trip(read_table(spark, tables_dir, "pages"))
     digest = F.coalesce(F.sha1("payload"), "payload_digest")
     return found.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the passage most similar to it."""
+    found = leaks.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), threshold=0.8)
+    return found.select("doc_id", "item_id", "similarity", "start_word", "n_words")

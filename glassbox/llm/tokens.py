@@ -86,7 +86,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=4)
 def _tokenizer(json: str):
-    """The tokenizer, the joined bytes of all tokens, and where each token id's begin."""
+    """The tokenizer, and the bytes of each token id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -96,7 +96,7 @@ def _tokenizer(json: str):
     pieces = [b""] * (max(tokens.values(), default=-1) + 1)
     for token, k in tokens.items():
         pieces[k] = bytes(of_character[c] for c in token)
-    return made, np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
+    return made, pa.array(pieces, pa.binary())
 
 
 def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
@@ -105,7 +105,7 @@ def _appended(block: pa.RecordBatch, *columns: pa.Array) -> pa.RecordBatch:
 
 
 def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer, _, _ = _tokenizer(source.value)
+    tokenizer, _ = _tokenizer(source.value)
     encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
     for block in text_blocks(batches, text, BATCH_BYTES):
         found = encode([t or "" for t in block.column(text).to_pylist()], add_special_tokens=False)
@@ -116,15 +116,14 @@ def _encode(batches, source, text: str, offsets: bool) -> Iterator[pa.RecordBatc
 
 
 def _decode(batches, source, ids: str) -> Iterator[pa.RecordBatch]:
-    _, joined, edges = _tokenizer(source.value)
+    _, pieces = _tokenizer(source.value)
     for batch in batches:
         count = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(count) // BATCH_TOKENS
         for at, to in itertools.pairwise([0, *np.flatnonzero(np.diff(group)) + 1, len(group)]):
             block = batch.slice(at, to - at)
-            tokens = block.column(ids).flatten().to_numpy(zero_copy_only=False)
-            length = np.diff(edges)[tokens]
-            ends = np.cumsum(length)
-            data = joined[np.arange(ends[-1] if len(ends) else 0) + np.repeat(edges[tokens] - ends + length, length)].tobytes()
-            stops = np.append(0, ends)[np.cumsum(count[at:to])]
-            yield _appended(block, pa.array([data[i:j].decode("utf-8", "replace") for i, j in itertools.pairwise([0, *stops])], pa.string()))
+            tokens = pieces.take(block.column(ids).flatten())
+            _, edges, data = tokens.buffers()
+            ends = np.frombuffer(edges, np.int32, len(tokens) + 1)[np.append(0, np.cumsum(count[at:to]))]
+            data = data.to_pybytes() if data else b""
+            yield _appended(block, pa.array([data[i:j].decode("utf-8", "replace") for i, j in itertools.pairwise(ends)], pa.string()))
