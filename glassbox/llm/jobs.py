@@ -12,10 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, leaks, near_copies, repeats, tokens
+from glassbox.llm import archives, leaks, near_copies, quality, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: probabilities that it is junk or abusive, and whether it is kept for training."""
+    found = quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return found.select("doc_id", "junk", "abusive", "kept")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed as part of a repeated passage of 35 words or more, digest of the rest."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), min_words=35)

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 from glassbox.functions.hashing import mix64
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64))
@@ -55,10 +57,13 @@ def text_blocks(batches, text: str = "text", max_bytes: int = BLOCK_BYTES) -> It
 
 
 class Words:
-    """Hashes of all words of a text column; document ``d`` has ``hashes[first[d]:first[d + 1]]``."""
+    """Hashes of all words of a text column; document ``d`` has ``hashes[first[d]:first[d + 1]]``.
 
-    def __init__(self, column: pa.Array):
-        parts = [_words(column.slice(at, to - at)) for at, to in slices(column, SLICE_BYTES)]
+    With ``letters``, a word counts as its first bytes only, up to that many, in ASCII lower case.
+    """
+
+    def __init__(self, column: pa.Array, letters: int | None = None):
+        parts = [_words(column.slice(at, to - at), letters) for at, to in slices(column, SLICE_BYTES)]
         self.hashes = np.concatenate([p[0] for p in parts] or [np.empty(0, np.uint64)])
         self.counts = np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)])
         self.first = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.int64)
@@ -117,7 +122,7 @@ def _joined(left: np.ndarray, right: np.ndarray, offset: int) -> np.ndarray:
     return left[:n] * LEFT + right[offset:offset + n] * RIGHT
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(column: pa.Array, letters: int | None) -> tuple[np.ndarray, np.ndarray]:
     column = pc.fill_null(column.cast(pa.string()), "")
     _, offsets, data = column.buffers()
     edges = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
@@ -134,6 +139,8 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    if letters:
+        data, ends = LOWER[data], np.minimum(ends, begins + letters)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers(BASE, size), out=sums[1:])
     hashes = mix64((sums[ends] - sums[begins]) * powers(INVERSE, size)[begins])
