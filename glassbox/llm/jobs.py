@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, leaks, near_copies, quality, repeats, tokens
+from glassbox.llm import archives, leaks, near_copies, outliers, quality, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and the passage most similar to it."""
     found = leaks.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), threshold=0.8)
     return found.select("doc_id", "item_id", "similarity", "start_word", "n_words")
+
+
+def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the counts behind the quality rules, and whether it passes the fixed and the robust ones."""
+    found = outliers.judge_outliers(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
