@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, leaks, near_copies, outliers, quality, repeats, tokens
+from glassbox.llm import archives, leaks, near_copies, outliers, personal, quality, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -60,3 +60,17 @@ def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the counts behind the quality rules, and whether it passes the fixed and the robust ones."""
     found = outliers.judge_outliers(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of each kind of personal data, a digest of their spans, and all spans as text."""
+    found = personal.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def written(spans: str) -> Column:
+        names = F.array(*map(F.lit, personal.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal.PATTERNS)]
+    every_row = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return found.select("*", every_row).select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
