@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, leaks, near_copies, outliers, personal, quality, repeats, tokens
+from glassbox.llm import archives, backoff, leaks, near_copies, outliers, personal, quality, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -74,3 +74,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal.PATTERNS)]
     every_row = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     return found.select("*", every_row).select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words, sum of their log scores under the corpus's own trigram model, and the mean."""
+    found = backoff.backoff_scores(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("mean_log_score", F.col("log_score") / F.nullif(F.col("n_words"), F.lit(0)))
