@@ -24,6 +24,8 @@ from glassbox.operators.fanout import work_partitions
 from glassbox.session import ship_package
 
 BLOCK_BYTES = 6 << 20
+# The hashes of n-grams are wider than the corpus's size in bytes by so many bits: about one n-gram in four million shares its hash.
+SPARE_BITS = 20
 # Stands for the number of all words.
 EVERY_WORD = np.uint64(0x5851F42D4C957F2D)
 
@@ -37,12 +39,12 @@ def backoff_scores(docs: DataFrame, order: int = 3, least_count: int = 2, penalt
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    slices = work_partitions(docs)
+    slices, shift = 4 * work_partitions(docs), np.uint64(max(0, 64 - SPARE_BITS - int(size).bit_length()))
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition(work_partitions(docs), "block")
-    counts = dealt.groupBy("block").applyInArrow(lambda key, rows: _counts(key, rows, order, slices), "block long, slice int, grams binary, counts binary")
+    counts = dealt.groupBy("block").applyInArrow(lambda key, rows: _counts(key, rows, order, slices, shift), "block long, slice int, grams binary, counts binary")
     totals = counts.groupBy("slice").applyInArrow(_totals, "block long, slice int, counts binary")
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        lambda rows, answers: _scores(rows, answers, order, least_count, penalty), "doc_id long, n_words long, log_score double")
+        lambda rows, answers: _scores(rows, answers, order, least_count, penalty, shift), "doc_id long, n_words long, log_score double")
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -54,7 +56,7 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
 
 
-def _grams(rows: pa.Table, order: int) -> tuple[Words, list[np.ndarray], np.ndarray]:
+def _grams(rows: pa.Table, order: int, shift: np.uint64) -> tuple[Words, list[np.ndarray], np.ndarray]:
     """The words; for each n, where n-grams end; and the hashes of all n-grams, the shorter ones first."""
     words = Words(pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string()))
     ends, hashes = [np.arange(len(words.hashes))], [words.hashes]
@@ -63,15 +65,15 @@ def _grams(rows: pa.Table, order: int) -> tuple[Words, list[np.ndarray], np.ndar
         at = np.flatnonzero(inside)
         ends.append(at + n - 1)
         hashes.append(mix64(found[at] + np.uint64(n)))
-    return words, ends, np.concatenate([*hashes, [EVERY_WORD]])
+    return words, ends, np.concatenate([*hashes, [EVERY_WORD]]) >> shift
 
 
-def _counts(key, rows: pa.Table, order: int, slices: int) -> pa.Table:
-    words, _, grams = _grams(rows, order)
+def _counts(key, rows: pa.Table, order: int, slices: int, shift: np.uint64) -> pa.Table:
+    words, _, grams = _grams(rows, order, shift)
     grams, counts = np.unique(grams, return_counts=True)
-    counts[np.searchsorted(grams, EVERY_WORD)] = len(words.hashes)
+    counts[np.searchsorted(grams, EVERY_WORD >> shift)] = len(words.hashes)
     # Sorted hashes fall into slices one after the other.
-    edges = np.searchsorted((grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
+    edges = np.searchsorted((grams << shift >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
     full = [k for k in range(slices) if edges[k] < edges[k + 1]]
     part = [slice(edges[k], edges[k + 1]) for k in full]
     return pa.table({"block": pa.array([key[0].as_py()] * len(full), pa.int64()), "slice": pa.array(full, pa.int32()),
@@ -86,8 +88,8 @@ def _totals(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"], "slice": rows["slice"], "counts": pa.array([_packed(a) for a in answers], pa.binary())})
 
 
-def _scores(rows: pa.Table, answers: pa.Table, order: int, least_count: int, penalty: float) -> pa.Table:
-    words, ends, grams = _grams(rows, order)
+def _scores(rows: pa.Table, answers: pa.Table, order: int, least_count: int, penalty: float, shift: np.uint64) -> pa.Table:
+    words, ends, grams = _grams(rows, order, shift)
     _, of = np.unique(grams, return_inverse=True)
     totals = np.concatenate([_unpacked(c) for c in answers.sort_by("slice")["counts"].to_pylist()]).astype(np.float64)[of]
     score = np.log(totals[:len(words.hashes)] / max(totals[-1], 1))
