@@ -69,7 +69,8 @@ def integrated_gradients(df: DataFrame, scorer, input_col: str, baseline_col: st
 
     base = F.col(baseline_col) if baseline_col else F.lit(None).cast("array<float>")
     target = F.col(target_col) if target_col else F.lit(None).cast("int")
-    out = df.where(valid).withColumn("_ig", _ig(F.col(input_col), base, target))
+    # Otherwise a filter inferred from a later explode would compute every gradient once more.
+    out = df.where(valid).withColumn("_ig", _ig.asNondeterministic()(F.col(input_col), base, target))
     return out.select(*df.columns, F.col("_ig.class").alias("class"),
                       F.col("_ig.attribution").alias("attribution"))
 

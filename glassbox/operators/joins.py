@@ -1,10 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A plain shuffle join sends every row of a key to one task. When a key can
-hold a third of a table, ``salted_lookup_join`` spreads that key's rows over
-``salts`` tasks and replicates only the matching lookup row ``salts`` times.
-Hot keys are found with one partially aggregated count; their number is at
-most ``rows / hot_rows``, which bounds the broadcast of the hot-key list.
+A plain shuffle join sends every row of a key to one task. ``salted_lookup_join``
+deals the rows of each key over ``SALTS`` tasks and copies the narrow lookup rows
+as often.
 """
 
 from __future__ import annotations
@@ -12,33 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-SALTS = 64
+SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows (a bounded, small table)."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= hot_rows).select(key))
+def salted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, salt_col: str, how: str = "left") -> DataFrame:
+    """Join ``big`` to ``lookup`` (unique on ``key``) with every key spread out.
 
-
-def salted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, salt_col: str,
-                       how: str = "left", hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
-    """Join ``big`` to ``lookup`` (unique on ``key``) with hot keys spread out.
-
-    Rows of a hot key in ``big`` get a salt from ``hash(salt_col) mod salts``;
-    the lookup row of a hot key is copied once per salt. Other keys use salt
-    0, so they join as usual. ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``.
+    Rows of ``big`` get a salt from the hash of ``salt_col``. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_rows).withColumn("_hot", F.lit(True)))
-    salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_col), F.lit(salts)))
-                              .otherwise(F.lit(0)))
-                  .drop("_hot"))
-    salted_lookup = (lookup.join(hot, key, "left")
-                     .withColumn("_salt", F.explode(
-                         F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-                     .drop("_hot"))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(SALTS)).cast("int"))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")

@@ -125,13 +125,13 @@ def confidence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select("model_name", F.inline(rows))
 
 
-def correct_flag(spark: SparkSession, tables_dir: str, hot_rows: int = 1_000_000) -> DataFrame:
+def correct_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each call flagged correct when its normalised label equals the review's truth."""
     calls = C.distinct_calls(_log(spark, tables_dir)).select(
         "score_id", "review_id", normalise_label("label").alias("pred"))
     truth = distinct_by_key(read_table(spark, tables_dir, "reviews").select(
         "review_id", truth_label().alias("truth")), "review_id")
-    joined = salted_lookup_join(calls, truth, "review_id", "score_id", "left", hot_rows=hot_rows)
+    joined = salted_lookup_join(calls, truth, "review_id", "score_id", "left")
     return joined.select("score_id", "review_id", "pred", "truth",
                          F.coalesce(F.col("pred") == F.col("truth"), F.lit(False)).alias("correct"))
 
@@ -154,8 +154,7 @@ def score_upsert(spark: SparkSession, tables_dir: str, table_path: str | None =
     return table.current()
 
 
-def score_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     hot_rows: int = 1_000_000) -> DataFrame:
+def score_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean score table plus quarantine of unusable or orphan calls.
 
     Writes ``<out>/scores`` and ``<out>/quarantine`` (score_id, reason) and
@@ -165,7 +164,7 @@ def score_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     calls = C.distinct_calls(_log(spark, tables_dir)).withColumn("label", normalise_label("label"))
     ids = distinct_by_key(read_table(spark, tables_dir, "reviews").select("review_id"), "review_id") \
         .withColumn("_exists", F.lit(True))
-    checked = salted_lookup_join(calls, ids, "review_id", "score_id", "left", hot_rows=hot_rows)
+    checked = salted_lookup_join(calls, ids, "review_id", "score_id", "left")
     reason = (F.when(~F.coalesce(F.col("label").isin("POSITIVE", "NEGATIVE"), F.lit(False)), "bad_label")
               .when(F.col("score").isNull() | (F.col("score") < 0.5) | (F.col("score") > 1.0), "bad_score")
               .when(F.col("_exists").isNull(), "orphan"))

@@ -8,6 +8,9 @@ pixels instead of failing the job.
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +42,7 @@ def decode_column(content) -> "F.Column":
                     raise ValueError("no content")
                 h, w, data = decode_png(blob)
                 rows.append((True, h, w, 3, data))
-            except (ValueError, Exception):
+            except (ValueError, zlib.error, struct.error):
                 rows.append((False, None, None, None, None))
         out = pd.DataFrame(rows, columns=["ok", "height", "width", "channels", "data"])
         for c in ("height", "width", "channels"):
@@ -47,7 +50,8 @@ def decode_column(content) -> "F.Column":
         return out
 
     col = F.col(content) if isinstance(content, str) else content
-    return _decode(col)
+    # Otherwise a filter on ``ok`` would be evaluated by decoding every file once more.
+    return _decode.asNondeterministic()(col)
 
 
 def image_scan(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
