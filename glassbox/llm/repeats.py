@@ -75,7 +75,7 @@ def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _windows(batches, min_words: int) -> Iterator[pa.RecordBatch]:
-    """Rows of windows by anchor; rows without windows say that a span is repeated within its block."""
+    """Rows of windows by anchor, and rows for spans that are known to be repeated within their block."""
     for block in text_blocks(batches):
         words = Words(block.column("text"))
         hashes, inside = words.sequences(min_words)
@@ -97,7 +97,8 @@ def _windows(batches, min_words: int) -> Iterator[pa.RecordBatch]:
         if len(known):
             first = _stretches(at[known], document[known])
             row, length = known[first], np.diff(np.append(first, len(known)))
-            # The number of windows stands in for the anchor: any task can pass such a row on.
+            # Nothing is left to compare, so any task can pass these on: a hash of the document deals them out,
+            # a negative start marks them, and the number of windows takes the fingerprints' place.
             keyed = [k[document[row]] for k in keys]
             spans = np.stack([length], axis=1).astype(np.int32)
             yield _record(WINDOW_NAMES, mix64((keyed[0] ^ keyed[1]).view(np.uint64)).view(np.int64), *keyed, (-1 - at[row] + words.first[document[row]]).astype(np.int32), packed_lists(spans, np.arange(len(row))))
