@@ -9,8 +9,9 @@ The table lives in a folder with two parts:
   merge ``k``.
 
 A merge writes version ``k + 1`` of both under a fresh attempt name and then
-a ``_committed_<k+1>_<attempt>`` marker; readers use the highest committed
-version and, for each version, its committed attempt. A merge that dies
+a ``_committed_<k+1>`` marker that names the attempt. Only one merge can create
+it; one that comes late starts again from the new version. Readers use the highest
+committed version and, for each version, its committed attempt. A merge that dies
 half-way leaves folders no marker names: they are never read, and nothing
 is ever written over.
 Merges are order-independent: the newest call is a maximum and the call
@@ -22,11 +23,13 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.operators.calls import KEY, valid_calls
 
+MERGE_TRIES = 20
 CURRENT_COLS = [*KEY, "score_id", "label", "score", "scored_at", "n_calls"]
 
 
@@ -51,17 +54,29 @@ class ScoreTable:
             return {}
         found = {}
         for st in fs.listStatus(p):
-            m = re.fullmatch(r"_committed_(\d+)_([0-9a-f]+)", st.getPath().getName())
-            if m:
-                found[int(m.group(1))] = m.group(2)
+            m = re.fullmatch(r"_committed_(\d+)", st.getPath().getName())
+            if m and st.getLen():  # an empty marker is just being written
+                marker = fs.open(st.getPath())
+                found[int(m.group(1))] = marker.readUTF()
+                marker.close()
         return found
 
     def version(self) -> int:
         return max(self._attempts(), default=0)
 
-    def _commit(self, k: int, attempt: str) -> None:
+    def _commit(self, k: int, attempt: str) -> bool:
+        """Make ``attempt`` version ``k``; false if another merge has taken that version."""
         fs, p, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(p, f"_committed_{k}_{attempt}"), False).close()
+        path = jvm.org.apache.hadoop.fs.Path(p, f"_committed_{k}")
+        try:
+            marker = fs.create(path, False)
+        except Py4JJavaError:
+            if fs.exists(path):
+                return False
+            raise
+        marker.writeUTF(attempt)
+        marker.close()
+        return True
 
     # -- reading ---------------------------------------------------------------
     def current(self) -> DataFrame:
@@ -81,7 +96,18 @@ class ScoreTable:
 
     # -- merging ---------------------------------------------------------------
     def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of raw log rows; returns the new version."""
+        """Merge a batch of raw log rows; returns the new version.
+
+        If another merge takes the version first, this one is done again on top of it.
+        """
+        for _ in range(MERGE_TRIES):
+            k, attempt = self._merge_on_latest(batch)
+            if self._commit(k, attempt):
+                return k
+        raise RuntimeError(f"other merges took the next version {MERGE_TRIES} times")
+
+    def _merge_on_latest(self, batch: DataFrame) -> tuple[int, str]:
+        """Write the ledger and table of the next version without committing them."""
         k = self.version()
         attempt = uuid.uuid4().hex[:12]
         calls = valid_calls(batch).dropDuplicates(["score_id"]).select(
@@ -101,5 +127,4 @@ class ScoreTable:
         out = merged.select(*KEY, "c.score_id", "c.label", "c.score", "c.scored_at",
                             F.col("n_calls").cast("long").alias("n_calls"))
         out.write.mode("errorifexists").parquet(f"{self.path}/current/v={k + 1}-{attempt}")
-        self._commit(k + 1, attempt)
-        return k + 1
+        return k + 1, attempt

@@ -33,3 +33,19 @@ def test_merges_keep_newest_call_and_count_each_call_once(spark, scratch):
     assert table.merge(calls(spark, second)) == 3
     again = {(r["review_id"], r["variant"]): r["n_calls"] for r in table.current().collect()}
     assert again == {(10, "original"): 3, (11, "typos"): 1}
+
+
+def test_two_merges_from_one_version_both_stay(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "current")
+    slow, fast = ScoreTable(spark, path), ScoreTable(spark, path)
+    commit, overtaken = slow._commit, []
+
+    def commit_late(k, attempt):
+        if not overtaken:
+            overtaken.append(fast.merge(calls(spark, [(1, 10, "m", "original", "POSITIVE", 0.9, T0)])))
+        return commit(k, attempt)
+
+    monkeypatch.setattr(slow, "_commit", commit_late)
+    assert slow.merge(calls(spark, [(2, 11, "m", "original", "POSITIVE", 0.8, T0)])) == 2
+    assert overtaken == [1]
+    assert {r["review_id"] for r in slow.current().collect()} == {10, 11}
