@@ -41,40 +41,37 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Pixel bytes from filtered rows; each row starts with the number of its filter."""
     rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        ftype = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = line.copy()
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif ftype == 4:
-            cur = line.copy()
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prev[i]
-                c = prev[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
-        else:
-            raise ValueError("unknown filter type")
-        out[y] = cur
-        prev = cur
-    return out
+    kinds, lines = rows[:, 0], rows[:, 1:]
+    if kinds.max() > 4:
+        raise ValueError("unknown filter type")
+    pixels = lines.reshape(height, stride // bpp, bpp).copy()
+    if kinds.max() > 2:
+        out = _by_diagonals(pixels, kinds)
+    else:
+        out = pixels
+        for y in np.flatnonzero(kinds):
+            if kinds[y] == 1:
+                out[y] = np.cumsum(out[y], axis=0, dtype=np.uint8)
+            elif y:
+                out[y] += out[y - 1]
+    return out.reshape(height, stride)
+
+
+def _by_diagonals(pixels: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Undo filters that look left and up at once: all pixels of an anti-diagonal need only earlier ones."""
+    height, width, bpp = pixels.shape
+    out = np.zeros((height + 1, width + 1, bpp), np.int16)
+    for d in range(height + width - 1):
+        y = np.arange(max(0, d - width + 1), min(height, d + 1))
+        x = d - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (pixels[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_png(data: bytes) -> tuple[int, int, bytes]:

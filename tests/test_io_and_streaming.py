@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import struct
 import zlib
 
 import numpy as np
+import pytest
 
 from glassbox.functions.png import decode_png, encode_png
 from glassbox.sources import csv as csv_io
@@ -66,7 +68,6 @@ def test_png_round_trip_and_broken_files(spark):
 
 def grey_alpha_png(pixels: np.ndarray, colour_type: int) -> bytes:
     """A minimal PNG of grey (type 0) or RGBA (type 6) pixels, filter 0 on every row."""
-    import struct
 
     h, w = pixels.shape[:2]
     raw = b"".join(b"\x00" + pixels[y].tobytes() for y in range(h))
@@ -104,3 +105,28 @@ def test_streaming_scores_each_review_once_across_restarts(spark, scratch):
     got = {r["review_id"]: (r["z"], r["label"]) for r in spark.read.parquet(sink).collect()}
     assert spark.read.parquet(sink).count() == 4
     assert got == {1: (2, "POSITIVE"), 2: (-1, "NEGATIVE"), 4: (0, "NEGATIVE"), 5: (0, "NEGATIVE")}
+
+
+def filtered_row(kind: int, row: bytes, above: bytes, bpp: int) -> bytes:
+    """One PNG row under a filter, byte by byte as the PNG specification defines it."""
+    out = bytearray([kind])
+    for i, value in enumerate(row):
+        left, up = (row[i - bpp] if i >= bpp else 0), above[i]
+        corner = above[i - bpp] if i >= bpp else 0
+        paeth = min((left, up, corner), key=lambda v: abs(left + up - corner - v))
+        out.append((value - (0, left, up, (left + up) // 2, paeth)[kind]) % 256)
+    return bytes(out)
+
+
+@pytest.mark.parametrize("kinds", [[0], [1], [2], [3], [4], [2, 1, 0], [4, 0, 3, 1, 2]])
+def test_png_row_filters(kinds):
+    rgb = np.random.default_rng(5).integers(0, 256, (11, 7, 3), dtype=np.uint8)
+    rows = [bytes(21), *(r.tobytes() for r in rgb)]
+    raw = b"".join(filtered_row(kinds[y % len(kinds)], rows[y + 1], rows[y], 3) for y in range(11))
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    blob = (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 7, 11, 8, 2, 0, 0, 0))
+            + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+    assert decode_png(blob) == (11, 7, rgb.tobytes())
