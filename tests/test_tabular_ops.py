@@ -58,7 +58,7 @@ def test_permutation_of_an_unused_feature_costs_nothing(spark):
     df = spark.createDataFrame(rows, "id long, y int, a double, noise double")
     scorer = ExpressionScorer(["a", "noise"], lambda c: F.when(c["a"] > 0.5, 0.9).otherwise(0.1))
     out = {(r["metric"], r["feature"]): r for r in importance.permutation_importance(
-        df, scorer, "id", "y", ["a", "noise"], n_repeats=5, rows_per_block=100).collect()}
+        df, scorer, "id", "y", ["a", "noise"], n_repeats=5, range_bits=3).collect()}
     assert out[("accuracy", "noise")]["mean"] == 0.0
     assert out[("accuracy", "noise")]["std"] == 0.0
     assert out[("accuracy", "a")]["mean"] > 0.2
@@ -123,19 +123,35 @@ def test_exact_quantiles_match_numpy_linear(spark):
         assert np.allclose(got[g], np.percentile(vals, [5, 50, 95]))
 
 
-def test_fit_surrogates_on_a_neighbourhood_table(spark):
-    rng = np.random.default_rng(4)
-    rows = []
-    for rid in (1, 2):
-        for s in range(40):
-            m = [bool(x) for x in rng.integers(0, 2, 3)]
-            p1 = 0.2 + 0.5 * m[0] - 0.1 * m[2]
-            rows.append((rid, s, m, float(rng.uniform(0.2, 1.0)), [1 - p1, p1], [1]))
-    df = spark.createDataFrame(rows, "id long, sample int, mask array<boolean>, weight double, "
-                                     "probability array<double>, classes array<int>")
-    got = {(r["id"], r["feature"]): r["weight"] for r in surrogate.fit_surrogates(df, "bigint", None).collect()}
-    for rid in (1, 2):
-        sub = [r for r in rows if r[0] == rid]
-        Z = np.array([r[2] for r in sub], dtype=float)
-        beta, _, _ = surrogate.weighted_ridge(Z, np.array([r[4][1] for r in sub]), np.array([r[3] for r in sub]), 1.0)
-        assert np.allclose([got[(rid, str(j))] for j in range(3)], beta)
+def made_up_applications(spark, n=600):
+    rng = np.random.default_rng(8)
+    rows = [(i, int(a > 0.6) if i % 50 else None, float(a), float(b)) for i, (a, b) in enumerate(rng.random((n, 2)))]
+    return spark.createDataFrame(rows, "id long, risky int, a double, b double")
+
+
+def test_permutation_is_one_cycle_whatever_the_ranges(spark):
+    df = made_up_applications(spark)
+    one, many = ({(r["_r"], r["id"]): r["_donor"]["a"] for r in importance._with_donors(df, "id", ["a"], 3, 5, bits).collect()}
+                 for bits in (0, 6))
+    assert one == many
+    values = {r["id"]: r["a"] for r in df.collect()}
+    owner = {a: i for i, a in values.items()}
+    for repeat in range(3):
+        at, steps = owner[one[repeat, 0]], 1
+        while at != 0:
+            at, steps = owner[one[repeat, at]], steps + 1
+        assert steps == len(values)
+
+
+def test_importance_agrees_with_plain_shuffles(spark):
+    scorer = ExpressionScorer(["a"], lambda c: c["a"])
+    df = made_up_applications(spark)
+    out = {(r["metric"], r["feature"]): r for r in importance.permutation_importance(df, scorer, "id", "risky", ["a", "b"]).collect()}
+    assert len(out) == 4 and all(out[m, "b"]["mean"] == out[m, "b"]["std"] == 0 for m in ("accuracy", "recall"))
+    label, a = np.array([(r["risky"], r["a"]) for r in df.where("risky is not null").collect()]).T
+    rng = np.random.default_rng(1)
+    drops = [np.mean((a > 0.5) == label) - np.mean((rng.permutation(a) > 0.5) == label) for _ in range(300)]
+    found = out["accuracy", "a"]
+    assert found["n_repeats"] == 30 and abs(found["mean"] - np.mean(drops)) < 4 * np.std(drops) / np.sqrt(30)
+    top = importance.top_features(spark.createDataFrame(list(out.values())), k=1).collect()
+    assert [(r["rank"], r["feature"]) for r in top] == [(1, "a")]
