@@ -27,23 +27,11 @@ def normalise_sum(values: Column) -> Column:
     return F.zip_with(values, broadcast_scalar(values, total), lambda v, t: v / t)
 
 
-def elementwise_mean(arrays: Column) -> Column:
-    """Mean of equally long arrays, entry by entry."""
-    first = F.get(arrays, 0)
-    zeros = F.transform(first, lambda v: F.lit(0.0))
-    total = F.aggregate(arrays, zeros, lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y))
-    return F.zip_with(total, broadcast_scalar(total, F.size(arrays).cast("double")), lambda v, n: v / n)
-
-
 def argmax(values: Column) -> Column:
     """0-based index of the first largest entry."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-
-
 def as_doubles(values: Column) -> Column:
     return F.transform(values, lambda v: v.cast("double"))
 

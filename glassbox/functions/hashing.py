@@ -34,29 +34,12 @@ def keyed_hash(*parts) -> Column:
     return F.conv(F.substring(F.md5(hash_key(*parts)), 1, 13), 16, 10).cast("long")
 
 
-def keyed_uniform(*parts) -> Column:
-    """Uniform draw in [0, 1) keyed by the parts."""
-    return keyed_hash(*parts) / F.lit(TWO_52)
-
-
-def keyed_uniform_pair(*parts) -> tuple[Column, Column]:
-    """Two independent uniform draws from one md5 of the key."""
-    digest = F.md5(hash_key(*parts))
-    first = F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(TWO_52)
-    second = F.conv(F.substring(digest, 14, 13), 16, 10).cast("long") / F.lit(TWO_52)
-    return first, second
-
-
 def py_keyed_hash(*parts) -> int:
     """The same hash in plain Python, for draws made inside Arrow batches."""
     key = "|".join(str(p) for p in parts)
     return int(hashlib.md5(key.encode("utf-8")).hexdigest()[:13], 16)
 
 
-def py_keyed_uniform(*parts) -> float:
-    return py_keyed_hash(*parts) / TWO_52
-
-
 def mix64(x):
     """SplitMix64 finaliser over a numpy ``uint64`` array (wrapping arithmetic).
 

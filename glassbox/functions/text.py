@@ -76,10 +76,6 @@ def normalise_label(label) -> Column:
     return F.upper(strip_ws(label))
 
 
-def join_tokens(arr) -> Column:
-    return F.array_join(arr, " ")
-
-
 def token_matches(text, words) -> Column:
     """The tokens of ``text`` that are in ``words``, in order (repeats kept).
 

@@ -30,3 +30,12 @@ def work_partitions(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` into ``work_partitions`` partitions."""
     return df.repartition(work_partitions(df), F.xxhash64(*keys))
+
+
+def spread_once(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on the bare ``key``, for rows that are costly to move, such as texts.
+
+    Spark drops this shuffle, and that of a deduplication on ``key``, if ``df`` was spread by
+    this function before. So spread first, then deduplicate: each row moves once.
+    """
+    return df.repartition(work_partitions(df), key)

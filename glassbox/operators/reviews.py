@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glassbox.functions.text import has_content
+from glassbox.functions.text import has_content, truncate
+from glassbox.operators.fanout import spread_once
 
 LABEL_NAMES = {1: "NEGATIVE", 2: "POSITIVE"}
 
@@ -45,3 +46,14 @@ def clean_reviews(reviews: DataFrame, columns: list[str | Column] | None = None)
     proj = valid.select("review_id", truth_label().alias("truth"),
                         *[c for c in cols if not (isinstance(c, str) and c in ("review_id", "truth"))])
     return distinct_by_key(proj, "review_id")
+
+
+def clean_texts(reviews: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """``review_id``, ``truth`` and ``text`` of each clean review, spread over all tasks for costly work.
+
+    Texts move once: what spreads them by ``review_id`` again costs no shuffle. With
+    ``max_chars``, only that many first characters travel.
+    """
+    text = F.col("text") if max_chars is None else truncate("text", max_chars).alias("text")
+    valid = reviews.where(is_clean()).select("review_id", truth_label().alias("truth"), text)
+    return distinct_by_key(spread_once(valid, "review_id"), "review_id")

@@ -4,14 +4,9 @@ A neighbourhood of perturbed copies is drawn per explained row with keyed
 hashes, scored, weighted by proximity, and a weighted ridge regression of
 the class probability on the binary masks is fitted per row and class.
 
-* Text neighbourhoods are Spark expressions: variants are built, scored with
-  the text scorer and reduced to (mask, probability, weight) in the same
-  stage; only those small rows are shuffled to the per-row fit.
-* Image neighbourhoods are drawn and scored inside Arrow batches of images,
-  so perturbed pixels never leave the task; the masks and probabilities
-  then go to the per-image fit.
-* Fits run with ``groupBy(id).applyInPandas``; a group holds exactly
-  ``num_samples`` rows, so group size is bounded whatever the data size.
+The task that holds a text or an image draws, scores and fits its variants, so
+only coefficients leave it. A text scorer that exists only as a Spark expression
+scores variant rows instead; then one probability per variant is shuffled to the fit.
 """
 
 from __future__ import annotations
@@ -24,7 +19,7 @@ from pyspark.sql import functions as F
 from glassbox.functions.arrays import broadcast_scalar
 from glassbox.functions.hashing import GOLDEN, mix64, py_keyed_stream, unit_interval
 from glassbox.functions.text import WORD_CHARS, truncate
-from glassbox.operators.fanout import spread
+from glassbox.operators.fanout import spread, spread_once
 from glassbox.session import ship_package
 
 WORD = f"[{WORD_CHARS}]+"
@@ -55,51 +50,6 @@ def weighted_ridge(Z: np.ndarray, y: np.ndarray, w: np.ndarray, alpha: float):
 SURROGATE_SCHEMA = "id {id_type}, class int, feature string, weight double, intercept double, r2 double"
 
 
-def _fit_group(pdf: pd.DataFrame, num_features: int | None, select_alpha: float, alpha: float,
-               names_col: str | None) -> pd.DataFrame:
-    pdf = pdf.sort_values("sample")
-    Z = np.stack([np.asarray(m, dtype=np.float64) for m in pdf["mask"]])
-    w = pdf["weight"].to_numpy(dtype=np.float64)
-    names = None
-    if names_col is not None:
-        first = pdf[names_col].dropna()
-        names = list(first.iloc[0]) if len(first) else None
-    rows = []
-    for cls in sorted(set(int(c) for c in pdf["classes"].iloc[0])):
-        y = np.stack([np.asarray(p, dtype=np.float64) for p in pdf["probability"]])[:, cls]
-        cols = np.arange(Z.shape[1])
-        if num_features is not None and Z.shape[1] > num_features:
-            beta, _, _ = weighted_ridge(Z, y, w, select_alpha)
-            order = sorted(cols, key=lambda j: (-abs(beta[j]), j))
-            cols = np.array(sorted(order[:num_features]))
-        beta, intercept, r2 = weighted_ridge(Z[:, cols], y, w, alpha)
-        for j, b in zip(cols, beta):
-            rows.append((pdf["id"].iloc[0], cls, names[j] if names else str(int(j)), float(b),
-                         float(intercept), float(r2)))
-    return pd.DataFrame(rows, columns=["id", "class", "feature", "weight", "intercept", "r2"])
-
-
-def fit_surrogates(neighbourhood: DataFrame, id_type: str, num_features: int | None,
-                   select_alpha: float = 0.01, alpha: float = 1.0,
-                   names_col: str | None = None) -> DataFrame:
-    """Per-row weighted ridge fits of each explained class's probability on masks.
-
-    ``neighbourhood`` rows: id, sample, mask array<boolean>, weight,
-    probability array<double>, classes array<int> (the classes to explain)
-    and optionally feature names. With ``num_features`` the features are the
-    largest coefficients of a first fit with ``select_alpha``, refitted with
-    ``alpha``.
-    """
-    ship_package(neighbourhood.sparkSession)
-    cols = ["id", "sample", "mask", "weight", "probability", "classes"] + ([names_col] if names_col else [])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, num_features, select_alpha, alpha, names_col)
-
-    return neighbourhood.select(*cols).groupBy("id").applyInPandas(
-        fit, SURROGATE_SCHEMA.format(id_type=id_type))
-
-
 # ---------------------------------------------------------------- text
 
 def _deletion_masks(rid, d: int, num_samples: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +152,7 @@ def text_neighbourhood(df: DataFrame, id_col: str, text_col: str, num_samples: i
     def run(batches):
         return _variant_batches(batches, arrow_id, num_samples, seed)
 
-    out = spread(base, "id").mapInArrow(run, schema)
+    out = spread_once(base, "id").mapInArrow(run, schema)
     d = F.size("mask")
     dist = F.lit(100.0) * (F.lit(1.0) - F.sqrt(F.col("n_kept") / d))
     weight = F.sqrt(F.exp(-(dist * dist) / F.lit(kernel_width * kernel_width)))
@@ -315,7 +265,7 @@ def _text_surrogates_in_task(df, scorer, id_col, text_col, num_samples, num_feat
                                        classes, num_features, select_alpha, alpha)
             yield pd.DataFrame(rows, columns=["id", "class", "feature", "weight", "intercept", "r2"])
 
-    return spread(base, "id").mapInPandas(run, SURROGATE_SCHEMA.format(id_type=id_type))
+    return spread_once(base, "id").mapInPandas(run, SURROGATE_SCHEMA.format(id_type=id_type))
 
 
 def lime_text(df: DataFrame, scorer, id_col: str, text_col: str, num_samples: int = 100,
@@ -411,36 +361,6 @@ def _image_neighbourhood_scores(image_id, h: int, w: int, data: bytes, segments,
     return masks, np.sqrt(np.exp(-(dist ** 2) / kernel_width ** 2)), np.concatenate(probs)
 
 
-def scored_image_neighbourhood(df: DataFrame, classifier, id_col: str, num_samples: int = 500,
-                               top_labels: int = 2, hide_color: int = 0, seed: int = 33,
-                               kernel_width: float = 0.25, batch: int = 100) -> DataFrame:
-    """Draw, mask and score the neighbourhood of each image inside its task.
-
-    Input rows: id, height, width, data, segments. The masks equal those of
-    ``image_neighbourhood`` for the same seed. Output: id, sample, mask,
-    weight, probability, classes (the ``top_labels`` most probable classes of
-    the original image).
-    """
-    ship_package(df.sparkSession)
-    id_type = df.schema[id_col].dataType.simpleString()
-    schema = (f"id {id_type}, sample int, mask array<boolean>, weight double, "
-              "probability array<double>, classes array<int>")
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for image_id, h, w, data, segments in zip(pdf[id_col], pdf["height"], pdf["width"], pdf["data"],
-                                                      pdf["segments"]):
-                masks, wts, P = _image_neighbourhood_scores(image_id, int(h), int(w), data, segments, classifier,
-                                                            num_samples, seed, hide_color, kernel_width, batch)
-                classes = [int(c) for c in np.argsort(-P[0], kind="stable")[:top_labels]]
-                for s in range(num_samples):
-                    out.append((image_id, s, masks[s].tolist(), float(wts[s]), P[s].tolist(), classes))
-            yield pd.DataFrame(out, columns=["id", "sample", "mask", "weight", "probability", "classes"])
-
-    return spread(df.select(id_col, "height", "width", "data", "segments"), id_col).mapInPandas(run, schema)
-
-
 def lime_image(df: DataFrame, classifier, id_col: str, num_samples: int = 500, top_labels: int = 2,
                hide_color: int = 0, seed: int = 33, kernel_width: float = 0.25, alpha: float = 1.0,
                batch: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glassbox.functions import rewrite, text
 from glassbox.operators import metrics, perturb, sampling, selection
-from glassbox.operators.reviews import clean_reviews, distinct_by_key, truth_label
+from glassbox.operators.reviews import clean_reviews, clean_texts, distinct_by_key, truth_label
 from glassbox.operators.scorers import audit_text_scorer
 from glassbox.sources.tables import read_table
 
@@ -135,9 +135,14 @@ def row_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sampling
 
 def sample_n(spark: SparkSession, tables_dir: str, n: int = 2000, seed: int = SEED) -> DataFrame:
-    """Exactly n clean reviews, seeded and partition-independent."""
-    clean = clean_reviews(_reviews(spark, tables_dir), ["product_id", "polarity", "text"])
-    return sampling.sample_exact(clean.drop("truth"), n, "review_id", seed)
+    """Exactly n clean reviews, seeded and partition-independent.
+
+    The draw sees ids only. Its ``n`` ids are then broadcast to fetch their rows, so other texts never move.
+    """
+    rev = _reviews(spark, tables_dir)
+    drawn = sampling.sample_exact(clean_reviews(rev, []).select("review_id"), n, "review_id", seed)
+    rows = rev.select("review_id", "product_id", "polarity", "text").join(F.broadcast(drawn), "review_id", "left_semi")
+    return distinct_by_key(rows, "review_id")
 
 
 def shuffle_limit(spark: SparkSession, tables_dir: str, n: int = 200, seed: int = SEED) -> DataFrame:
@@ -218,7 +223,7 @@ def counterfactual_flip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_robustness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flip rate and confidence shift under sentiment swaps and negation removal."""
-    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    clean = clean_texts(_reviews(spark, tables_dir))
     noises = {
         "polarity_swap": lambda t, _id: rewrite.token_swap(t, rewrite.POLARITY_SWAPS)[0],
         "remove_negations": lambda t, _id: rewrite.remove_tokens(t, rewrite.NEGATIONS)[0],
@@ -233,7 +238,7 @@ def robustness_sweep(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     text of every clean review, each variant is truncated and rescored, and
     all variants of a review are scored in the same pass.
     """
-    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    clean = clean_texts(_reviews(spark, tables_dir))
     noises = {
         "polarity_swap": lambda t, _id: rewrite.token_swap(t, rewrite.POLARITY_SWAPS)[0],
         "remove_negations": lambda t, _id: rewrite.remove_tokens(t, rewrite.NEGATIONS)[0],
@@ -258,7 +263,7 @@ def stack_results(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
 
 def typo_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Flip rate and confidence shift when keyed typos are injected."""
-    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    clean = clean_texts(_reviews(spark, tables_dir))
     noises = {"typos": lambda t, rid: rewrite.inject_typos(t, rid, seed=seed)[0]}
     return perturb.robustness_sweep(clean, audit_text_scorer(), "review_id", "text", noises)
 
@@ -269,7 +274,7 @@ def text_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int =
                        seed: int = SEED) -> DataFrame:
     """One hundred word-deletion variants of every clean review, with weights."""
     from glassbox.operators import surrogate
-    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    clean = clean_texts(_reviews(spark, tables_dir), max_chars=512)
     nb = surrogate.text_neighbourhood(clean, "review_id", "text", num_samples, 512, seed)
     return nb.select(F.col("id").alias("review_id"), "sample", "mask", "n_kept", "text", "weight")
 
@@ -277,7 +282,7 @@ def text_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int =
 def lime_text(spark: SparkSession, tables_dir: str, num_samples: int = 100, seed: int = SEED) -> DataFrame:
     """Word weights explaining the audit scorer's label of every clean review."""
     from glassbox.operators import surrogate
-    clean = clean_reviews(_reviews(spark, tables_dir), ["text"])
+    clean = clean_texts(_reviews(spark, tables_dir), max_chars=512)
     out = surrogate.lime_text(clean, audit_text_scorer(), "review_id", "text", num_samples, 10, 512, seed)
     return out.withColumnRenamed("id", "review_id").withColumnRenamed("feature", "word")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.operators import images, surrogate
-from glassbox.operators.reviews import clean_reviews
+from glassbox.operators.reviews import clean_texts
 from glassbox.operators.scorers import audit_text_scorer
 from glassbox.plans.images import segmented_images
 from glassbox.sources.tables import read_table
@@ -23,7 +23,7 @@ SEED = 33
 
 
 def text_surrogates(spark: SparkSession, tables_dir: str, num_samples: int = 100) -> DataFrame:
-    clean = clean_reviews(read_table(spark, tables_dir, "reviews"), ["text"])
+    clean = clean_texts(read_table(spark, tables_dir, "reviews"), max_chars=512)
     return surrogate.text_surrogates(clean, audit_text_scorer(), "review_id", "text", num_samples,
                                      None, 512, SEED, classes="both", alpha=1.0)
 

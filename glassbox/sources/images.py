@@ -21,12 +21,6 @@ from glassbox.session import ship_package
 DECODED = "struct<ok:boolean,height:int,width:int,channels:int,data:binary>"
 
 
-def read_image_files(spark: SparkSession, folder: str, glob: str = "*.png") -> DataFrame:
-    """List and read image files of a folder tree as (path, modification_time, length, content)."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(folder))
-
-
 def decode_column(content) -> "F.Column":
     """``struct<ok, height, width, channels, data>`` for a binary PNG column."""
     from glassbox.functions.png import decode_png

@@ -1,12 +1,14 @@
-"""Skewed joins, long rule lists, and image segments on small made-up rows."""
+"""Skewed joins, shuffles of texts, long rule lists, and image segments on small made-up rows."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from glassbox.functions.imaging import quickshift
 from glassbox.operators.joins import salted_lookup_join
 from glassbox.operators.perturb import ordered_rules
+from glassbox.plans import reviews
 
 
 def test_one_dominant_key_joins_like_any_other(spark):
@@ -29,3 +31,9 @@ def test_two_flat_colours_are_two_segments():
     segments = quickshift(image)
     assert len(np.unique(segments)) == 2
     assert segments[0, 0] != segments[0, 11]
+
+
+@pytest.mark.parametrize("job", [reviews.lime_text, reviews.text_neighbourhood, reviews.typo_robustness])
+def test_each_text_is_shuffled_once(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(review_id") == 1 and plan.count("Exchange hashpartitioning") == 1
