@@ -304,7 +304,7 @@ def image_neighbourhood(df: DataFrame, id_col: str, n_segments_col: str, num_sam
     Sample 0 keeps every segment; each other sample keeps each segment with
     probability 0.5 (``segment_masks``). With k of d segments kept the
     weight is ``sqrt(exp(-(1 - sqrt(k/d))^2 / kernel_width^2))``. The rows
-    are written straight into Arrow arrays, one per variant.
+    of one image, one per variant, leave the task together.
     Output: id, sample, mask, n_kept, weight.
     """
     import pyarrow as pa
@@ -315,22 +315,13 @@ def image_neighbourhood(df: DataFrame, id_col: str, n_segments_col: str, num_sam
 
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            ids, samples, values, kept, lens = [], [], [], [], []
-            for image_id, d in zip(cols["id"], cols["d"]):
-                masks = segment_masks(image_id, int(d), num_samples, seed)
-                ids.extend([image_id] * num_samples)
-                samples.append(np.arange(num_samples, dtype=np.int32))
-                values.append(masks.ravel())
-                kept.append(masks.sum(axis=1).astype(np.int32))
-                lens.extend([int(d)] * num_samples)
-            if not ids:
-                continue
-            offsets = np.concatenate([[0], np.cumsum(lens)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids, type=arrow_id), pa.array(np.concatenate(samples)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))),
-                pa.array(np.concatenate(kept))], names=["id", "sample", "mask", "n_kept"])
+            for image_id, d in zip(batch["id"].to_pylist(), batch["d"].to_pylist()):
+                masks = segment_masks(image_id, d, num_samples, seed)
+                edges = np.arange(num_samples + 1, dtype=np.int32) * np.int32(d)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([image_id] * num_samples, type=arrow_id), pa.array(np.arange(num_samples, dtype=np.int32)),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(masks.ravel())),
+                    pa.array(masks.sum(axis=1).astype(np.int32))], names=["id", "sample", "mask", "n_kept"])
 
     base = df.select(F.col(id_col).alias("id"), F.col(n_segments_col).cast("int").alias("d"))
     out = spread(base, "id").mapInArrow(run, f"id {id_type}, sample int, mask array<boolean>, n_kept int")

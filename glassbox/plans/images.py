@@ -200,6 +200,9 @@ def image_explain_job(spark: SparkSession, tables_dir: str, num_samples: int = 5
     """Score labelled images, pick one right and one wrong example per class, and
     explain them with integrated gradients and LIME.
 
+    The pick carries the pixels of its winners, so every image is decoded and scored
+    once and only the picked ones, at most four, are explained.
+
     Output rows: img_id, birdtype, prediction, correct, method (``ig`` with
     per-pixel ``feature`` = pixel index, or ``lime`` with segment ids),
     class, feature, weight.
@@ -207,9 +210,12 @@ def image_explain_job(spark: SparkSession, tables_dir: str, num_samples: int = 5
     clf = images.BrightPatchClassifier()
     lab = labelled_images(spark, tables_dir).where((F.col("status") == "ok") & F.col("birdtype").isNotNull())
     scored = images.score_images(lab, clf).withColumn("correct", F.col("prediction") == F.col("birdtype"))
-    picks = selection.random_pick_per_group(scored, ["birdtype", "correct"], "img_id", SEED, ["prediction"])
-    chosen = scored.join(picks.select("img_id"), "img_id", "left_semi")
-    chosen = chosen.withColumn("segments", images.grid_segments(F.col("height"), F.col("width"), 4))
+    picks = selection.random_pick_per_group(scored, ["birdtype", "correct"], "img_id", SEED,
+                                            ["prediction", "height", "width", "data"])
+    folder = fresh_dir(spark, "explained-images")
+    picks.write.parquet(f"{folder}/picks")
+    chosen = spark.read.parquet(f"{folder}/picks").withColumn(
+        "segments", images.grid_segments(F.col("height"), F.col("width"), 4))
     ig = images.image_integrated_gradients(chosen, clf).select(
         "img_id", "birdtype", "prediction", "correct", F.lit("ig").alias("method"),
         F.col("prediction").alias("class"), F.posexplode("attribution_map").alias("feature", "weight"))

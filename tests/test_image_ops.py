@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from glassbox.functions.imaging import IMAGENET_MEAN, IMAGENET_STD
 from glassbox.operators import images, surrogate
+from glassbox.plans import images as jobs
 
 
 def test_image_neighbourhood_masks_and_weights(spark):
@@ -56,3 +59,36 @@ def test_in_task_masks_equal_weights_joined_to_segments(spark):
               for r in surrogate.explanation_mask(weights, scored, "id", num_features=3).collect()}
     assert in_task == joined
     assert sum(1 for v in in_task[0][1] if v != 0) == 3 * 16
+
+
+def test_images_leave_tasks_in_small_batches():
+    # Forty made-up 2x2 images in one batch.
+    batch = pa.RecordBatch.from_pydict({"id": list(range(40)), "height": [2] * 40, "width": [2] * 40, "data": [bytes([i] * 12) for i in range(40)]})
+    made = pa.schema([("first", pa.int32())])
+    out = list(images.image_batches([batch], lambda img: (img[0, 0, 0],), ["id"], made, chunk=16))
+    assert [b.num_rows for b in out] == [16, 16, 8]
+    assert pa.Table.from_batches(out).to_pydict() == {"id": list(range(40)), "first": list(range(40))}
+
+
+def test_preprocessing_a_flat_image(spark):
+    # A made-up 5x9 image of one colour stays flat: each channel is (value - mean) / std.
+    df = spark.createDataFrame([(1, 5, 9, bytearray([255, 0, 51] * 45))], "id long, height int, width int, data binary")
+    row = images.preprocess_images(df, short_side=8, crop=6).first()
+    assert row["shape"] == [3, 6, 6]
+    want = (np.array([1.0, 0.0, 0.2]) - IMAGENET_MEAN) / IMAGENET_STD
+    assert np.allclose(np.reshape(row["tensor"], (3, 36)), want[:, None], atol=1e-5)
+
+
+def test_explained_images_are_one_right_and_one_wrong_per_class(spark, sf001):
+    found = jobs.image_explain_job(spark, sf001, num_samples=60).select("img_id", "birdtype", "prediction", "correct", "method").distinct().collect()
+    picked = {(r["birdtype"], r["correct"]): r["img_id"] for r in found}
+    assert len({r["img_id"] for r in found}) == len(picked) and len(found) == 2 * len(picked)
+    assert all(r["correct"] == (r["birdtype"] == r["prediction"]) for r in found)
+    truth = {r["img_id"]: r["birdtype"] for r in jobs.labelled_images(spark, sf001).where("status = 'ok'").collect()}
+    assert all(truth[i] == kind for (kind, _), i in picked.items())
+
+
+def test_table_images_have_several_segments(spark, sf001):
+    rows = jobs.image_segments(spark, sf001).collect()
+    assert all(r["n_segments"] == len(set(r["segments"])) and len(r["segments"]) == r["height"] * r["width"] for r in rows)
+    assert np.mean([r["n_segments"] for r in rows]) > 5

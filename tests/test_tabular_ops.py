@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import keyed_hash, py_keyed_hash
-from glassbox.operators import gradients, importance, sampling, surrogate
+from glassbox.operators import gradients, importance, sampling, surrogate, training
 from glassbox.operators.scorers import ExpressionScorer
 
 
@@ -155,3 +155,18 @@ def test_importance_agrees_with_plain_shuffles(spark):
     assert found["n_repeats"] == 30 and abs(found["mean"] - np.mean(drops)) < 4 * np.std(drops) / np.sqrt(30)
     top = importance.top_features(spark.createDataFrame(list(out.values())), k=1).collect()
     assert [(r["rank"], r["feature"]) for r in top] == [(1, "a")]
+
+
+def test_trees_learn_a_clear_rule_and_weights_raise_recall(spark):
+    # Made-up applicants: all with a > 0.8 are risky, and so are three in ten of those with b > 0.5.
+    rng = np.random.default_rng(2)
+    a, b = rng.random((2, 1500))
+    rows = [(int(x > 0.8 or (y > 0.5 and u < 0.3)), float(x), float(y)) for x, y, u in zip(a, b, rng.random(1500))]
+    df = spark.createDataFrame(rows, "risky int, a double, b double")
+    weights = training.class_weights(df, "risky")
+    models = {s: training.fit_tree(training.weighted_rows(df, weights, "risky", s), ["a", "b"], "risky", max_depth=2) for s in ("none", "explicit")}
+    found = {r["model"]: r for r in training.compare_models(df, models, ["a", "b"], "risky").collect()}
+    assert found["none"]["n"] == 1500 and found["none"]["accuracy"] > 0.85
+    assert found["explicit"]["recall"] > 0.95 > found["none"]["recall"]
+    summary = training.tree_summary(models["none"], ["a", "b"], "none")
+    assert summary[0][2] > 0.8 and summary[0][3] <= 2

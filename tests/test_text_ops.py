@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from glassbox.functions import rewrite, text
 from glassbox.operators.metrics import right_closed_bin
 from glassbox.operators.scorers import audit_text_scorer
+from glassbox.plans import reviews
 
 ODD_TEXTS = [
     (1, "Good movie. Not bad at all"),
@@ -204,3 +205,23 @@ def test_python_lexicon_scorer_matches_spark_on_reviews(spark, sf001, data_root)
         rows = rev.select("text", scorer.score(F.col("text"))["p_positive"].alias("p")).collect()
         got = scorer.p_positive_batch([r["text"] for r in rows])
         assert np.allclose(got, [r["p"] for r in rows], rtol=0, atol=1e-12)
+
+
+def test_counterfactuals_match_plain_string_replacement(spark, sf0001):
+    rules = {"POSITIVE": [], "NEGATIVE": []}
+    sets = {"to_negative": "POSITIVE", "to_positive": "NEGATIVE"}
+    for r in spark.read.parquet(f"{sf0001}/rewrite_rules.parquet").orderBy("ordinal", "rule_id").collect():
+        if r["rule_set"] in sets and r["find_text"]:
+            rules[sets[r["rule_set"]]].append((r["find_text"], r["replace_text"] or ""))
+    scorer = audit_text_scorer()
+    texts = {r["review_id"]: r["text"] for r in spark.read.parquet(f"{sf0001}/reviews.parquet").collect()}
+    found = reviews.counterfactual_flip(spark, sf0001).collect()
+    assert found and any(r["flipped"] for r in found)
+    for r in found:
+        text = texts[r["review_id"]]
+        for find, replacement in rules[r["label"]]:
+            text = text.replace(find, replacement)
+            text = text.replace(find[:1].upper() + find[1:], replacement[:1].upper() + replacement[1:])
+        p = scorer.p_positive_batch([text])[0]
+        assert r["new_label"] == ("POSITIVE" if p > 0.5 else "NEGATIVE")
+        assert r["flipped"] == (r["label"] != r["new_label"])
