@@ -32,7 +32,11 @@ INSULTS = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron",
 LIMITS = {"words like the one before": (0.1, 0.04), "sequences seen before": (0.3, 0.1), "symbols": (0.3, 0.1), "capital letters": (0.4, 0.2)}
 LEAST_WORDS = 10
 FEATURE_BITS = 18
+# The upper half is for features that tell how often a stem occurs.
+FEATURES = 2 << FEATURE_BITS
 STEM_BYTES = 4
+# Besides whether a stem occurs, features tell whether it does so at least this many times.
+STEM_TIMES = (2, 3, 5, 8)
 EPOCHS = 20
 PEOPLE_RIGHT = 0.99
 TRAIN_ROWS = 10_000
@@ -70,7 +74,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
     votes = np.array([[*_unpacked(v), p] for v, p in zip(sample["votes"].to_pylist(), sample["people"].to_pylist(), strict=True)]).reshape(len(features), -1)
     posterior = model.posterior(votes)
     order = np.argsort(sample["doc_id"].to_numpy())
-    scorers = spark.sparkContext.broadcast([trained([features[k] for k in order], posterior[order, c]) for c in (JUNK, ABUSIVE)])
+    features, posterior = [features[k] for k in order], posterior[order]
+    # What tells abuse apart is how often a stem occurs. Junk is found better without the counts.
+    once = [f[f < 1 << FEATURE_BITS] for f in features]
+    scorers = spark.sparkContext.broadcast([trained(once, posterior[:, JUNK]), trained(features, posterior[:, ABUSIVE])])
     return (docs.mapInArrow(lambda batches: _scored(batches, scorers), "doc_id long, id_key long, text_key long, junk double, abusive double")
             .withColumn("kept", (F.col("junk") <= REJECT_FROM) & (F.col("abusive") <= REJECT_FROM)))
 
@@ -119,13 +126,13 @@ def trained(features: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray,
     lets rare but telling features learn as fast as frequent ones.
     """
     if not len(features):
-        return np.zeros(1 << FEATURE_BITS, np.float32), -np.inf
+        return np.zeros(FEATURES, np.float32), -np.inf
     joined = np.concatenate(features)
-    seen = np.bincount(joined, minlength=1 << FEATURE_BITS)
-    on = np.bincount(joined, np.repeat(target, [len(f) for f in features]), minlength=1 << FEATURE_BITS)
+    seen = np.bincount(joined, minlength=FEATURES)
+    on = np.bincount(joined, np.repeat(target, [len(f) for f in features]), minlength=FEATURES)
     base = np.clip(target.mean(), 1e-4, 1 - 1e-4)
     scale = np.abs(np.log((on + base) / base) - np.log((seen - on + 1 - base) / (1 - base)))
-    weight, squares, bias = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 0.01), np.log(base / (1 - base))
+    weight, squares, bias = np.zeros(FEATURES), np.full(FEATURES, 0.01), np.log(base / (1 - base))
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for k in order.permutation(len(features)):
@@ -180,19 +187,26 @@ def _votes(text: pa.Array, words: Words, statistics: np.ndarray) -> np.ndarray:
         share = statistics[:, k]
         vote = np.where(words.counts < LEAST_WORDS, NO_VOTE, np.where(share > junk, JUNK, np.where(share < clean, CLEAN, NO_VOTE)))
         votes |= vote.astype(np.int32) << 2 * k
-    return votes | np.where(_insults(text), ABUSIVE, CLEAN).astype(np.int32) << 2 * len(LIMITS)
+    # The list is English and short, so a text without its words may well be abusive.
+    return votes | np.where(_insults(text), ABUSIVE, NO_VOTE).astype(np.int32) << 2 * len(LIMITS)
 
 
 def _features(text: pa.Array, words: Words, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed word stems and rounded statistics of each document, each feature once, and where each document's begin."""
+    """Hashed word stems, how often they occur, and rounded statistics of each document, each feature once, and where each document's begin."""
     stems = Words(text, letters=STEM_BYTES)
-    shift = np.uint64(64 - FEATURE_BITS)
+    shift, mask = np.uint64(64 - FEATURE_BITS), (1 << FEATURE_BITS) - 1
+    seen, times = np.unique(stems.document << FEATURE_BITS | (stems.hashes >> shift).astype(np.int64), return_counts=True)
+    owner, stem = seen >> FEATURE_BITS << FEATURE_BITS + 1, seen & mask
+    keys = [owner | stem]
+    for least in STEM_TIMES:
+        hashed = mix64((stem | least << FEATURE_BITS).astype(np.uint64)) >> shift
+        keys.append((owner | 1 << FEATURE_BITS | hashed.astype(np.int64))[times >= least])
     with_words = np.flatnonzero(words.counts)
-    rounded = [mix64(np.minimum(20 * statistics[with_words, k], 20).astype(np.uint64) + np.uint64(100 * (k + 1))) >> shift for k in range(statistics.shape[1])]
-    found = np.concatenate([stems.hashes >> shift, *rounded]).astype(np.int64)
-    owner = np.concatenate([stems.document, *[with_words] * len(rounded)])
-    keys = np.unique(owner << FEATURE_BITS | found)
-    return (keys & (1 << FEATURE_BITS) - 1).astype(np.int32), np.searchsorted(keys, np.arange(len(text)) << FEATURE_BITS)
+    for k in range(statistics.shape[1]):
+        rounded = np.minimum(20 * statistics[with_words, k], 20).astype(np.uint64) + np.uint64(100 * (k + 1))
+        keys.append(with_words << FEATURE_BITS + 1 | (mix64(rounded) >> shift).astype(np.int64))
+    keys = np.unique(np.concatenate(keys))
+    return (keys & FEATURES - 1).astype(np.int32), np.searchsorted(keys, np.arange(len(text)) << FEATURE_BITS + 1)
 
 
 def _blocks(batches) -> Iterator[tuple[pa.RecordBatch, pa.Array, Words, np.ndarray]]:

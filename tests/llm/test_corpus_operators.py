@@ -179,3 +179,14 @@ def test_quality_on_held_out_documents(spark):
     assert len(found) == len(rows)
     held_out = [(r.doc_id % 3 == 0) == r.kept for r in found if r.doc_id and 300 <= r.doc_id < 600]
     assert sum(held_out) / len(held_out) > 0.95
+
+
+def test_abuse_that_only_counts_of_a_word_show(spark):
+    def made(k):
+        return (k, " grumf ".join(text(n) for n in ([20] * 7 if k % 4 == 1 else [70, 70])))
+
+    rows = [made(k) for k in range(800)]
+    labels = [(k, 1, int(k % 4 == 1)) for k in range(400)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
+    held_out = [(r.doc_id % 4 != 1) == r.kept for r in found if r.doc_id >= 400]
+    assert sum(held_out) / len(held_out) > 0.95
