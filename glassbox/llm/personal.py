@@ -5,8 +5,8 @@ payment cards and phone numbers. Other terms can give away whom a text is about,
 they occur next to one address or number and hardly anywhere else. Co-occurrence in the
 whole corpus tells how much: the information that a term carries about an entity is the
 logarithm of how much likelier the entity is once the term is known. A term is disclosed
-if it occurs beside an entity in several different surroundings, makes that entity likely,
-and carries enough information about it. Such terms are treated like personal data
+if it occurs beside an entity in several different texts, makes that entity likely, and
+carries enough information about it. Copies of a text count as one. Such terms are treated like personal data
 wherever they occur.
 """
 
@@ -29,7 +29,7 @@ KINDS = (*PATTERNS, "term")
 SPAN = "struct<start:int,kind:int,stop:int>"
 CONTEXT_CHARACTERS = 60
 CONTEXT_WORDS = 5
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 LEAST_SHARE = 0.5
 LEAST_BITS = 8.0
 
@@ -82,7 +82,7 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def find_personal_data(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, least_share: float = LEAST_SHARE, least_bits: float = LEAST_BITS) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_texts: int = LEAST_TEXTS, least_share: float = LEAST_SHARE, least_bits: float = LEAST_BITS) -> DataFrame:
     """``doc_id``, ``id_key``, ``text_key``, ``base`` and ``spans`` for each different row of ``docs``, with ``copies``.
 
     ``base`` holds the spans with a form of their own, ``spans`` those and the disclosed terms, as
@@ -99,7 +99,8 @@ def find_personal_data(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, le
     base = docs.sparkSession.read.parquet(f"{folder}/base")
 
     words = keyed.select("id_key", "text_key", F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
-    _disclosed_terms(base, words, least_contexts, least_share, least_bits).write.parquet(f"{folder}/terms")
+    texts = keyed.dropDuplicates(["text_key"]).select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+    _disclosed_terms(base, texts, least_texts, least_share, least_bits).write.parquet(f"{folder}/terms")
     terms = docs.sparkSession.read.parquet(f"{folder}/terms")
     words.join(terms, "term").groupBy("id_key", "text_key").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
@@ -114,16 +115,19 @@ def find_personal_data(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, le
             .withColumn("spans", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", F.filter("more", lambda s: ~overlaps(s)))))).drop("more"))
 
 
-def _disclosed_terms(base: DataFrame, words: DataFrame, least_contexts: int, least_share: float, least_bits: float) -> DataFrame:
-    """Terms beside an entity that give it away, judged by the documents of the whole corpus."""
-    beside = base.select("text_key", F.explode("near").alias("near")).select("near.entity", F.concat_ws(" ", "near.terms").alias("context"), F.explode("near.terms").alias("term"))
-    # Copies of a text add no evidence: the same surroundings count once.
-    together = beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
-    entities = base.select(F.explode("near.entity").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
-    documents = words.groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    share = F.col("contexts") / F.col("of_term")
-    bits = F.log2(share * base.count() / F.col("of_entity"))
-    return together.join(entities, "entity").join(documents, "term").where((share >= least_share) & (bits >= least_bits)).select("term").distinct()
+def _disclosed_terms(base: DataFrame, words: DataFrame, least_texts: int, least_share: float, least_bits: float) -> DataFrame:
+    """Terms beside an entity that give it away, judged by the different texts of the whole corpus.
+
+    ``words`` has a row for each different word of each different text.
+    """
+    near = base.select("text_key", F.explode("near").alias("near")).select("text_key", "near.entity", "near.terms")
+    together = (near.select("text_key", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
+                .agg(F.count_distinct("text_key").alias("of_both")).where(F.col("of_both") >= least_texts))
+    entities = near.groupBy("entity").agg(F.count_distinct("text_key").alias("of_entity"))
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    share = F.col("of_both") / F.col("of_term")
+    bits = F.log2(share * base.select("text_key").distinct().count() / F.col("of_entity"))
+    return together.join(entities, "entity").join(terms, "term").where((share >= least_share) & (bits >= least_bits)).select("term").distinct()
 
 
 def replace_personal_data(docs: DataFrame) -> DataFrame:

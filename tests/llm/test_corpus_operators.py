@@ -150,6 +150,16 @@ def test_personal_data(spark):
     assert personal.replace_personal_data(docs.where("doc_id = 1")).first().text == "<email>, <card> or <phone> from <ip>"
 
 
+def test_disclosed_terms_are_judged_by_different_texts(spark):
+    copied = [f"{text(8)} Zorro +1 269 555 0000 {text(8)}" for _ in range(4)] * 3
+    signed = [f"{text(30)} yours w2 w3 w4 Quux +1 269 555 1111 w5 w6 w7 w8 w9 {text(30)}" for _ in range(4)]
+    only_copies = [f"{text(8)} Flurb +1 269 555 2222 {text(8)}"] * 6
+    texts = dict(enumerate([*copied, *signed, *only_copies, *(text(20) for _ in range(40))]))
+    found = personal.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), least_bits=3.0).collect()
+    terms = Counter(texts[r.doc_id][s.start:s.stop] for r in found for s in r.spans)
+    assert (terms["Zorro"], terms["Quux"], terms["Flurb"]) == (12, 4, 0)
+
+
 def test_robust_outliers(spark):
     rows = [(k, text(200), "en", "a") for k in range(60)] + [(100, " ".join(w + "###" for w in text(200).split()), "en", "a"), (101, None, None, None), (102, "again and " * 60, "en", "a")]
     found = {r.doc_id: r for r in outliers.judge_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
