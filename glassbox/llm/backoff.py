@@ -24,6 +24,8 @@ from glassbox.operators.fanout import work_partitions
 from glassbox.session import ship_package
 
 BLOCK_BYTES = 6 << 20
+# A task holds the n-grams of one slice at a time, some 3 million for so much text.
+SLICE_BYTES = 12 << 20
 # The hashes of n-grams are wider than the corpus's size in bytes by so many bits: about one n-gram in four million shares its hash.
 SPARE_BITS = 20
 # Stands for the number of all words.
@@ -39,7 +41,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, least_count: int = 2, penalt
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    slices, shift = 4 * work_partitions(docs), np.uint64(max(0, 64 - SPARE_BITS - int(size).bit_length()))
+    slices, shift = slice_count(size, 4 * work_partitions(docs)), np.uint64(max(0, 64 - SPARE_BITS - int(size).bit_length()))
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition(work_partitions(docs), "block")
     counts = dealt.groupBy("block").applyInArrow(lambda key, rows: _counts(key, rows, order, slices, shift), "block long, slice int, grams binary, counts binary")
     totals = counts.groupBy("slice").applyInArrow(_totals, "block long, slice int, counts binary")
@@ -47,6 +49,11 @@ def backoff_scores(docs: DataFrame, order: int = 3, least_count: int = 2, penalt
         lambda rows, answers: _scores(rows, answers, order, least_count, penalty, shift), "doc_id long, n_words long, log_score double")
 
 
+def slice_count(size: int, least: int) -> int:
+    """So many slices that the share of each in ``size`` bytes of text is bounded, and no fewer than ``least``."""
+    return max(least, size // SLICE_BYTES + 1)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones and so on, so that the many zeros compress well."""
     return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -139,6 +139,14 @@ def test_backoff_scores_equal_brute_force(docs):
     assert {r.doc_id: (r.n_words, r.log_score) for r in backoff.backoff_scores(docs).collect()} == want
 
 
+def test_more_text_makes_more_slices_and_the_same_scores(monkeypatch, docs):
+    assert all(size / backoff.slice_count(size, 800) <= backoff.SLICE_BYTES for size in (0, 30 << 30, 300 << 30))
+    assert backoff.slice_count(1 << 20, 800) == 800
+    few = {r.doc_id: r.log_score for r in backoff.backoff_scores(docs).collect()}
+    monkeypatch.setattr(backoff, "SLICE_BYTES", 1000)
+    assert {r.doc_id: r.log_score for r in backoff.backoff_scores(docs).collect()} == pytest.approx(few)
+
+
 def test_personal_data(spark):
     rows = [(1, "a.b@c.org, 4111 1111 1111 1111 or +1 (269) 555-3296 from 10.0.0.255"), (2, "4111 1111 1111 1112 x 1.2.3.256 x +1 23"), (3, None), (4, "7" * 30_000)]
     rows += [(100 + k, f"{text(8)} Zorro +1 269 555 0000 {text(8)}") for k in range(4)] + [(200 + k, text(20)) for k in range(40)]
