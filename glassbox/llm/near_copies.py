@@ -1,10 +1,9 @@
 """Find documents that are near copies of each other: a similarity join on word n-grams.
 
 Two texts are linked if the Jaccard similarity of their sets of five-word sequences
-is 0.8 or more. Candidates come from a MinHash forest: each tree orders the texts by
-a list of minimum hashes, and texts under one node of its prefix trie are candidates.
-The prefix starts long and is shortened until links at the threshold are found with
-the wanted recall. All texts that candidates connect are then compared exactly.
+is 0.8 or more. Candidates come from MinHash bands: texts that agree in all minimum
+hashes of one band are candidates. The bands are as long as the wanted recall of links
+at the threshold allows. All texts that candidates connect are then compared exactly.
 
 Equal texts count as one, so copies are never compared with each other. Large sets of
 candidates are compared in cells of two blocks each, which run in different tasks.
