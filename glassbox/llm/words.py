@@ -117,9 +117,12 @@ class Words:
 
 
 def _joined(left: np.ndarray, right: np.ndarray, offset: int) -> np.ndarray:
-    """Hash of each left sequence followed by the right one ``offset`` words on."""
+    """Hash of each left sequence followed by the right one ``offset`` words on.
+
+    It is mixed, since plain products of both factors would be equal for sequences in another order.
+    """
     n = min(len(left), len(right) - offset)
-    return left[:n] * LEFT + right[offset:offset + n] * RIGHT
+    return mix64(left[:n] * LEFT + right[offset:offset + n] * RIGHT)
 
 
 def _words(column: pa.Array, letters: int | None) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -40,18 +41,46 @@ def words(row) -> list[bytes]:
     return (row[1] or "").encode().split()
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    n = 35
-    starts = Counter(tuple(w[k:k + n]) for w in map(words, ROWS) for k in range(len(w) - n + 1))
+def brute_repeats(rows, n: int) -> Counter:
+    starts = Counter(tuple(w[k:k + n]) for w in map(words, rows) for k in range(len(w) - n + 1))
     want = Counter()
-    for row in ROWS:
+    for row in rows:
         w = words(row)
         gone = {i for k in range(len(w) - n + 1) if starts[tuple(w[k:k + n])] > 1 for i in range(k, k + n)}
         want[row[0], len(w), len(gone), b" ".join(x for i, x in enumerate(w) if i not in gone).decode()] += 1
-    assert Counter(map(tuple, repeats.remove_repeats(docs).collect())) == want
+    return want
+
+
+def shingle_sets(rows) -> dict:
+    def shingles(w):
+        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
+
+    return {tuple(words(r)): shingles(words(r)) for r in rows}
+
+
+def brute_links(sets: dict, row, threshold: float = 0.8) -> int:
+    own, x = tuple(words(row)), sets[tuple(words(row))]
+    return sum(bool(x & y) and len(x & y) / len(x | y) >= threshold for b, y in sets.items() if b != own)
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    assert Counter(map(tuple, repeats.remove_repeats(docs).collect())) == brute_repeats(ROWS, 35)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_few_different_words_in_any_order(spark):
+    """Texts of eight different words, where sequences often differ in their order alone."""
+    rows = [(k, " ".join(RANDOM.choice("abcdefgh") for _ in range(RANDOM.choice([4, 5, 6, 40, 90])))) for k in range(150)]
+    rows += [(1000 + k, " ".join(w)) for k, w in enumerate(itertools.permutations("abcde"))]
+    base = [RANDOM.choice("abcdefgh") for _ in range(60)]
+    for k in range(59):
+        rows.append((2000 + k, " ".join([*base[:k], base[k + 1], base[k], *base[k + 2:]])))
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, repeats.remove_repeats(few, min_words=10).collect())) == brute_repeats(rows, 10)
+    sets = shingle_sets(rows)
+    assert {r.doc_id: r.n_links for r in near_copies.near_copies(few).collect()} == {r[0]: brute_links(sets, r) for r in rows}
+
+
 def test_hot_anchor_is_compared_in_parts(monkeypatch, spark):
     monkeypatch.setattr(repeats, "HELD_WINDOWS", 50)
     rows = spark.createDataFrame([(k, PASSAGE) for k in range(300)], "doc_id long, text string")
@@ -59,13 +88,9 @@ def test_hot_anchor_is_compared_in_parts(monkeypatch, spark):
 
 
 def test_near_copies_equal_brute_force(docs):
-    def shingles(w):
-        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
-
-    sets = {tuple(words(r)): shingles(words(r)) for r in ROWS}
-    links = {a: sum(bool(x & y) and len(x & y) / len(x | y) >= 0.8 for b, y in sets.items() if b != a) for a, x in sets.items()}
+    sets = shingle_sets(ROWS)
     found = near_copies.near_copies(docs).collect()
-    assert Counter((r.doc_id, r.n_links) for r in found) == Counter((r[0], links[tuple(words(r))]) for r in ROWS)
+    assert Counter((r.doc_id, r.n_links) for r in found) == Counter((r[0], brute_links(sets, r)) for r in ROWS)
     assert {r.doc_id for r in found if r.class_id == 3} == {3, 4, 5, 6}
     kept = near_copies.first_of_each_class(docs)
     assert kept.columns == docs.columns
