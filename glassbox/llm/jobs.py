@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.llm import archives, backoff, leaks, near_copies, outliers, personal, quality, repeats, tokens
+from glassbox.llm import archives, backoff, clusters, codes, leaks, near_copies, near_vectors, outliers, personal, quality, repeats, tokens
 from glassbox.sources.tables import read_table
 
 
@@ -80,3 +80,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, sum of their log scores under the corpus's own trigram model, and the mean."""
     found = backoff.backoff_scores(read_table(spark, tables_dir, "documents"))
     return found.withColumn("mean_log_score", F.col("log_score") / F.nullif(F.col("n_words"), F.lit(0)))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector of 64 finite components: its cluster of 16, distances as integers, and a digest of its centroid."""
+    found = clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), n_clusters=16, rounds=3, size=64, scale=64)
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(written, 256).alias("centroid_sha256"))
+
+
+def near_vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: others of its label with a cosine of 0.98 or more, its component, and whether it stands for it."""
+    found = near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable vector: its code in hexadecimal, its error and that of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found, books = codes.compress_vectors(vectors, parts=8, entries=16, rounds=6, size=64, scale=4096)
+    return codes.with_label_error(found).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(codes.codebooks_digest(books)).alias("codebooks_sha256"))
