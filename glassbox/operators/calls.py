@@ -8,6 +8,8 @@ per (model, variant) to the later joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,25 @@ def latest_calls(valid: DataFrame, with_counts: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def latest_by_variant(valid: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """One row per review and model, with the newest call of each variant as a struct; NULL where there is none."""
+    call = F.struct("scored_at", "score_id", "label", "score")
+    return valid.groupBy("review_id", "model_name").agg(*(F.max(F.when(F.col("variant") == v, call)).alias(v) for v in variants))
+
+
 def paired_predictions(latest: DataFrame, original: str = "original") -> DataFrame:
     """Pair each latest original call with the latest call of every other variant.
 
-    Both sides hold at most one row per (review, model, variant), so the
-    join on (review_id, model_name) has no hot keys.
+    The log is read once: the calls of a review and model, one for each variant, are gathered
+    into an array, and the original one is set beside the others.
     """
-    orig = latest.where(F.col("variant") == original).select(
-        "review_id", "model_name", "label", "score")
-    var = latest.where(F.col("variant") != original).select(
-        "review_id", "model_name", "variant",
-        F.col("label").alias("variant_label"), F.col("score").alias("variant_score"))
-    return orig.join(var, ["review_id", "model_name"]).select(
-        "review_id", "model_name", "variant", "label", "score", "variant_label",
-        "variant_score", (F.col("label") != F.col("variant_label")).alias("flipped"))
+    call = F.struct((F.col("variant") != original).alias("other"), "variant", "label", "score")
+    calls = latest.groupBy("review_id", "model_name").agg(F.array_sort(F.collect_list(call)).alias("calls"))
+    pairs = calls.where(~F.col("calls")[0]["other"]).select(
+        "review_id", "model_name", F.col("calls")[0].alias("first"), F.explode(F.slice("calls", 2, F.size("calls"))).alias("then"))
+    return pairs.select(
+        "review_id", "model_name", "then.variant", "first.label", "first.score", F.col("then.label").alias("variant_label"),
+        F.col("then.score").alias("variant_score"), (F.col("first.label") != F.col("then.label")).alias("flipped"))
 
 
 def flip_summary(pairs: DataFrame, by: list[str]) -> DataFrame:

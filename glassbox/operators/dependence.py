@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from glassbox.operators.fanout import spread
 from glassbox.operators.quantiles import grouped_exact_quantiles
 
+POINTS = "array<struct<feature:string,grid_index:int,value:double>>"
+
 
 def _long(df: DataFrame, features: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
@@ -65,7 +67,7 @@ def ice_curves(df: DataFrame, scorer, id_col: str, grids: dict[str, list[float]]
     with that feature set to the grid value, all else as given."""
     points = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(k).alias("grid_index"),
                                 F.lit(float(v)).alias("value"))
-                       for f, vals in grids.items() for k, v in enumerate(vals)])
+                       for f, vals in grids.items() for k, v in enumerate(vals)]).cast(POINTS)
     feats = list(scorer.features)
     base = spread(df.select(id_col, *keep, *feats), id_col)
     fan = base.select(id_col, *keep, *feats, F.inline(points))

@@ -18,7 +18,10 @@ function).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +77,17 @@ class LexiconScorer:
         z = self.z(text)
         return self.from_z(z)
 
+    def reads(self, word: Column) -> Column:
+        """Whether deleting ``word``, a run of letters, digits and underscores, can change a score.
+
+        Separators stay when a word is deleted, so only a listed word that stood alone can be lost,
+        and none can come up. That doesn't hold if a listed word has other characters in it.
+        """
+        listed = [*self.positive, *self.negative]
+        if not all(re.fullmatch(r"\w+", w) for w in listed):
+            return F.lit(True)
+        return word.isin(listed)
+
     def p_positive_batch(self, texts) -> "np.ndarray":
         """The same scorer over a Python batch of texts: P(POSITIVE) per text.
 
@@ -183,17 +197,54 @@ class ExpressionScorer:
         return F.when(p > self.threshold, 1).otherwise(0)
 
 
-def _risk_rules(c: dict[str, Column]) -> Column:
-    # A NULL operand makes its condition false.
-    rule_a = F.coalesce((c["credit_amount"] > 10000) & (c["checking_balance"] < 0), F.lit(False))
-    rule_b = F.coalesce(c["duration_months"] >= 48, F.lit(False))
-    return F.when(rule_a, 0.875).when(rule_b, 0.75).otherwise(0.125)
+class RuleScorer(ExpressionScorer):
+    """A decision list: the probability of the first rule whose conditions all hold.
+
+    ``conditions`` maps names to a feature and a test of its value; a NULL value fails every
+    test. ``rules`` are pairs of condition names and a probability, ``otherwise`` is that of
+    rows that no rule covers. What a row's score depends on is thus a few yes-or-no
+    answers, its *outcome*: bit ``k`` is set if condition ``k`` holds. Explainers can
+    reduce a whole table to counts per outcome.
+    """
+
+    def __init__(self, conditions: dict[str, tuple[str, Callable[[Column], Column]]],
+                 rules: Sequence[tuple[Sequence[str], float]], otherwise: float, threshold: float = 0.5):
+        self.conditions = conditions
+        bits = {name: 1 << k for k, name in enumerate(conditions)}
+        self.rules = [(sum(bits[name] for name in names), p) for names, p in rules]
+        self.otherwise = otherwise
+        super().__init__(dict.fromkeys(feature for feature, _ in conditions.values()), self._expression, threshold)
+
+    def _holds(self, cols: dict[str, Column]) -> list[Column]:
+        return [F.coalesce(test(cols[feature]), F.lit(False)) for feature, test in self.conditions.values()]
+
+    def _expression(self, cols: dict[str, Column]) -> Column:
+        holds, out = self._holds(cols), F.lit(self.otherwise)
+        for needed, p in reversed(self.rules):
+            every = reduce(and_, (h for k, h in enumerate(holds) if needed >> k & 1), F.lit(True))
+            out = F.when(every, p).otherwise(out)
+        return out
+
+    def outcome(self, cols: dict[str, Column] | None = None) -> Column:
+        """The conditions that hold for a row, one bit each."""
+        cols = cols or {f: F.col(f) for f in self.features}
+        return sum((F.when(h, 1 << k).otherwise(0) for k, h in enumerate(self._holds(cols))), F.lit(0))
+
+    def outcome_bits(self, features: Iterable[str]) -> int:
+        """The bits of an outcome that depend on these features."""
+        return sum(1 << k for k, (feature, _) in enumerate(self.conditions.values()) if feature in set(features))
+
+    def outcome_probability(self, outcome: int) -> float:
+        return next((p for needed, p in self.rules if outcome & needed == needed), self.otherwise)
 
 
-def credit_rule_scorer() -> ExpressionScorer:
+def credit_rule_scorer() -> RuleScorer:
     """Fixed credit-risk tree: 0.875 for large loans on overdrawn accounts,
     else 0.75 for terms of four years or more, else 0.125."""
-    return ExpressionScorer(["credit_amount", "checking_balance", "duration_months"], _risk_rules)
+    return RuleScorer(
+        {"large": ("credit_amount", lambda v: v > 10000), "overdrawn": ("checking_balance", lambda v: v < 0),
+         "long": ("duration_months", lambda v: v >= 48)},
+        [(("large", "overdrawn"), 0.875), (("long",), 0.75)], otherwise=0.125)
 
 
 class ModelScorer:

@@ -1,130 +1,40 @@
-"""Current-score table: merge batches of the score log, newest call wins.
+"""Current-score table: batches of the score log are appended, and the newest call of each key wins.
 
-The table lives in a folder with two parts:
-
-* ``ledger/v=<k>-<attempt>/`` - the distinct valid calls first seen in
-  merge ``k`` (key, score_id). Merging a call already in the ledger changes
-  nothing, which makes a repeated batch a no-op.
-* ``current/v=<k>-<attempt>/`` - one row per (review, model, variant) after
-  merge ``k``.
-
-A merge writes version ``k + 1`` of both under a fresh attempt name and then
-a ``_committed_<k+1>`` marker that names the attempt. Only one merge can create
-it; one that comes late starts again from the new version. Readers use the highest
-committed version and, for each version, its committed attempt. A merge that dies
-half-way leaves folders no marker names: they are never read, and nothing
-is ever written over.
-Merges are order-independent: the newest call is a maximum and the call
-count is a sum over disjoint sets of new calls.
+A merge only adds rows, so merges can run at the same time, in any order, or twice. Reading
+counts each call once and takes the newest per review, model and variant. A merge that
+dies half-way may leave some of its calls behind; repeating it completes the table.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from glassbox.operators.calls import KEY, valid_calls
+from glassbox.operators.calls import KEY, latest_calls, valid_calls
 
-MERGE_TRIES = 20
-CURRENT_COLS = [*KEY, "score_id", "label", "score", "scored_at", "n_calls"]
+CALL_SCHEMA = "review_id long, model_name string, variant string, score_id long, label string, score double, scored_at timestamp"
 
 
 class ScoreTable:
-    """A merge-on-write table keyed by review, model and variant."""
+    """The newest score per review, model and variant, kept as the valid calls it follows from."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    # -- version bookkeeping -------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def _attempts(self) -> dict[int, str]:
-        """Committed attempt of every committed version."""
-        fs, p, _ = self._fs()
-        if not fs.exists(p):
-            return {}
-        found = {}
-        for st in fs.listStatus(p):
-            m = re.fullmatch(r"_committed_(\d+)", st.getPath().getName())
-            if m and st.getLen():  # an empty marker is just being written
-                marker = fs.open(st.getPath())
-                found[int(m.group(1))] = marker.readUTF()
-                marker.close()
-        return found
-
-    def version(self) -> int:
-        return max(self._attempts(), default=0)
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch of raw log rows. Calls without a usable label or score are left out."""
+        valid_calls(batch).select(*KEY, "score_id", "label", "score", "scored_at").write.mode("append").parquet(self.path)
 
-    def _commit(self, k: int, attempt: str) -> bool:
-        """Make ``attempt`` version ``k``; false if another merge has taken that version."""
-        fs, p, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(p, f"_committed_{k}")
+    def calls(self) -> DataFrame:
+        """All calls merged so far; those merged twice are there twice."""
         try:
-            marker = fs.create(path, False)
-        except Py4JJavaError:
-            if fs.exists(path):
-                return False
-            raise
-        marker.writeUTF(attempt)
-        marker.close()
-        return True
+            return self.spark.read.schema(CALL_SCHEMA).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], CALL_SCHEMA)
 
-    # -- reading ---------------------------------------------------------------
     def current(self) -> DataFrame:
-        attempts = self._attempts()
-        if not attempts:
-            schema = ("review_id long, model_name string, variant string, score_id long, "
-                      "label string, score double, scored_at timestamp, n_calls long")
-            return self.spark.createDataFrame([], schema)
-        k = max(attempts)
-        return self.spark.read.parquet(f"{self.path}/current/v={k}-{attempts[k]}").select(*CURRENT_COLS)
-
-    def ledger(self) -> DataFrame | None:
-        attempts = self._attempts()
-        if not attempts:
-            return None
-        return self.spark.read.parquet(*[f"{self.path}/ledger/v={i}-{a}" for i, a in sorted(attempts.items())])
-
-    # -- merging ---------------------------------------------------------------
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of raw log rows; returns the new version.
-
-        If another merge takes the version first, this one is done again on top of it.
-        """
-        for _ in range(MERGE_TRIES):
-            k, attempt = self._merge_on_latest(batch)
-            if self._commit(k, attempt):
-                return k
-        raise RuntimeError(f"other merges took the next version {MERGE_TRIES} times")
-
-    def _merge_on_latest(self, batch: DataFrame) -> tuple[int, str]:
-        """Write the ledger and table of the next version without committing them."""
-        k = self.version()
-        attempt = uuid.uuid4().hex[:12]
-        calls = valid_calls(batch).dropDuplicates(["score_id"]).select(
-            *KEY, "score_id", "label", "score", "scored_at")
-        seen = self.ledger()
-        new = calls if seen is None else calls.join(seen.select("score_id"), "score_id", "left_anti")
-        ledger_path = f"{self.path}/ledger/v={k + 1}-{attempt}"
-        new.write.mode("errorifexists").parquet(ledger_path)
-        new = self.spark.read.parquet(ledger_path)
-        delta = new.groupBy(*KEY).agg(
-            F.max(F.struct("scored_at", "score_id", "label", "score")).alias("c"),
-            F.count(F.lit(1)).alias("n_calls"))
-        old = self.current().select(
-            *KEY, F.struct("scored_at", "score_id", "label", "score").alias("c"), "n_calls")
-        merged = old.unionByName(delta).groupBy(*KEY).agg(
-            F.max("c").alias("c"), F.sum("n_calls").alias("n_calls"))
-        out = merged.select(*KEY, "c.score_id", "c.label", "c.score", "c.scored_at",
-                            F.col("n_calls").cast("long").alias("n_calls"))
-        out.write.mode("errorifexists").parquet(f"{self.path}/current/v={k + 1}-{attempt}")
-        return k + 1, attempt
+        """One row per key: its newest call, ties to the larger ``score_id``, and its number of different calls."""
+        return latest_calls(self.calls(), with_counts=True)

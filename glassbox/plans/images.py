@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions import paths
+from glassbox.functions.imaging import IMAGENET_MEAN
 from glassbox.operators import annotations, images, selection, surrogate
 from glassbox.session import fresh_dir
 from glassbox.sources import csv as csv_io
@@ -166,6 +167,13 @@ def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("path", "logits", "probability", "prediction")
 
 
+def image_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrated-gradients map of every decodable image for its predicted class, from black and from a mean colour."""
+    baselines = {**images.BLACK, "mean_colour": tuple(IMAGENET_MEAN)}
+    found = images.image_integrated_gradients(_decoded(spark, tables_dir), images.BrightPatchClassifier(), baselines)
+    return found.select("path", "baseline", "class", F.col("attribution_map").alias("map"), "total", "logit_gain")
+
+
 def segmented_images(spark: SparkSession, tables_dir: str, cell: int = 4) -> DataFrame:
     """Decodable images with their grid segments: one decode, segments as an expression."""
     return _decoded(spark, tables_dir).withColumn(
@@ -218,7 +226,7 @@ def image_explain_job(spark: SparkSession, tables_dir: str, num_samples: int = 5
         "segments", images.grid_segments(F.col("height"), F.col("width"), 4))
     ig = images.image_integrated_gradients(chosen, clf).select(
         "img_id", "birdtype", "prediction", "correct", F.lit("ig").alias("method"),
-        F.col("prediction").alias("class"), F.posexplode("attribution_map").alias("feature", "weight"))
+        "class", F.posexplode("attribution_map").alias("feature", "weight"))
     lime = surrogate.lime_image(chosen, clf, "img_id", num_samples, 2, 0, SEED)
     lime = lime.join(chosen.select(F.col("img_id").alias("id"), "birdtype", "prediction", "correct"), "id") \
         .select(F.col("id").alias("img_id"), "birdtype", "prediction", "correct", F.lit("lime").alias("method"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions import rewrite, text
-from glassbox.operators import metrics, perturb, sampling, selection
+from glassbox.operators import influence, metrics, perturb, sampling, selection
 from glassbox.operators.reviews import clean_reviews, clean_texts, distinct_by_key, truth_label
-from glassbox.operators.scorers import audit_text_scorer
+from glassbox.operators.scorers import AUDIT_NEGATIVE, AUDIT_POSITIVE, LexiconScorer, audit_text_scorer
 from glassbox.sources.tables import read_table
 
 LENGTH_EDGES = [0, 50, 100, 200, 500, 10000]
@@ -272,11 +272,14 @@ def typo_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
 
 def text_neighbourhood(spark: SparkSession, tables_dir: str, num_samples: int = 100,
                        seed: int = SEED) -> DataFrame:
-    """One hundred word-deletion variants of every clean review, with weights."""
+    """One hundred word-deletion variants of every clean review, with weights.
+
+    Sample 0, the text itself, also has ``words``: the word behind each position of all masks.
+    """
     from glassbox.operators import surrogate
     clean = clean_texts(_reviews(spark, tables_dir), max_chars=512)
     nb = surrogate.text_neighbourhood(clean, "review_id", "text", num_samples, 512, seed)
-    return nb.select(F.col("id").alias("review_id"), "sample", "mask", "n_kept", "text", "weight")
+    return nb.select(F.col("id").alias("review_id"), "sample", "words", "mask", "n_kept", "text", "weight")
 
 
 def lime_text(spark: SparkSession, tables_dir: str, num_samples: int = 100, seed: int = SEED) -> DataFrame:
@@ -287,6 +290,14 @@ def lime_text(spark: SparkSession, tables_dir: str, num_samples: int = 100, seed
     return out.withColumnRenamed("id", "review_id").withColumnRenamed("feature", "word")
 
 
+def word_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word of the clean reviews with the mean change of the audit scorer when it is deleted."""
+    clean = clean_texts(_reviews(spark, tables_dir), max_chars=512)
+    # Texts come cut, and a character can be two in lower case, so the scorer must not cut at 512.
+    scorer = LexiconScorer(AUDIT_POSITIVE, AUDIT_NEGATIVE, max_chars=1024, scale=2.0)
+    return influence.word_influence(clean, scorer, "review_id", "text", max_chars=512)
+
+
 def review_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all reviews to CSV with header and quoting, read them back with the schema."""
     from glassbox.session import fresh_dir

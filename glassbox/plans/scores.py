@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions import text
 from glassbox.functions.text import normalise_label
 from glassbox.operators import calls as C
-from glassbox.operators import metrics
+from glassbox.operators import metrics, slices
 from glassbox.operators.joins import salted_lookup_join
 from glassbox.operators.reviews import clean_reviews, distinct_by_key, is_clean, truth_label
 from glassbox.operators.upsert import ScoreTable
 from glassbox.session import fresh_dir
 from glassbox.sources.tables import read_table
 
+LENGTH_EDGES = [0, 50, 100, 200, 500, 10000]
 CONFIDENCE_EDGES = [0.5, 0.7, 0.9, 0.95, 1.0]
 NOISE_VARIANTS = ["polarity_swap", "remove_negations", "typos"]
 
@@ -60,6 +61,34 @@ def accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit(0.0)).alias("recall"))
 
 
+def _judged(spark, d, attributes: list[Column] = ()) -> DataFrame:
+    """The latest original call of each model on each clean review, with label, score, truth and attributes of the review."""
+    original = C.latest_calls(C.valid_calls(_log(spark, d)).where(F.col("variant") == "original"))
+    return original.select("review_id", "model_name", "label", "score").join(clean_reviews(read_table(spark, d, "reviews"), list(attributes)), "review_id")
+
+
+def weak_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and overconfidence of each model by language, length and quarter of the reviews, alone and combined."""
+    lang = F.coalesce(F.nullif(F.lower(text.strip_ws("lang")), F.lit("")), F.lit("unknown"))
+    length = F.coalesce(metrics.right_closed_bin(text.word_count("text"), LENGTH_EDGES).cast("string"), F.lit("none"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
+    quarter = F.concat(F.year(day), F.lit("Q"), F.quarter(day))
+    judged = _judged(spark, tables_dir, [lang.alias("lang"), length.alias("length_bin"), quarter.alias("quarter")])
+    return slices.slice_audit(judged, ["lang", "length_bin", "quarter"])
+
+
+def model_upgrade_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What replacing each model by each other one would fix and break.
+
+    Writes ``<out>/broken``, the reviews that the old model gets right and the new one wrong.
+    """
+    out = (out_dir or fresh_dir(spark, "model-upgrade")).rstrip("/")
+    _judged(spark, tables_dir).write.parquet(f"{out}/judged")
+    pairs = slices.model_pairs(spark.read.parquet(f"{out}/judged"))
+    pairs.where("old_right and not new_right").select("old_model", "new_model", "review_id").write.parquet(f"{out}/broken")
+    return slices.upgrade_report(pairs)
+
+
 def _length_corr(spark, d) -> DataFrame:
     orig = _latest(spark, d).where(F.col("variant") == "original")
     rev = read_table(spark, d, "reviews").where(F.col("text").isNotNull())
@@ -77,26 +106,20 @@ def length_confidence_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: original-text accuracy, length correlation and flip rate per noise.
 
-    Reviews are read and deduplicated once, as a narrow table of id, truth
-    (clean reviews only) and word count, which serves both the accuracy and
-    the correlation.
+    One aggregate of the log gives each review and model its latest call of every variant,
+    which serves all parts. Reviews are read once too, as a narrow table of id, truth (clean
+    reviews only) and word count.
     """
-    latest = _latest(spark, tables_dir)
-    orig = latest.where(F.col("variant") == "original")
+    latest = C.latest_by_variant(C.valid_calls(_log(spark, tables_dir)), ["original", *NOISE_VARIANTS])
     rev = read_table(spark, tables_dir, "reviews").where(F.col("text").isNotNull())
     facts = distinct_by_key(rev.select(
         "review_id", F.when(is_clean(), truth_label()).alias("truth"),
         text.word_count("text").alias("words")), "review_id")
-    joined = orig.join(facts, "review_id")
-    per_model = joined.groupBy("model_name").agg(
-        F.avg(F.when(F.col("truth").isNotNull(), (F.col("label") == F.col("truth")).cast("double")))
-        .alias("accuracy"),
-        metrics.pearson("words", "score").alias("corr"))
-    flips = (C.flip_summary(C.paired_predictions(latest), ["model_name", "variant"])
-             .groupBy("model_name").pivot("variant", NOISE_VARIANTS).agg(F.first("flip_rate")))
-    flips = flips.select("model_name", *[F.col(v).alias(f"flip_{v}") for v in NOISE_VARIANTS])
-    return (per_model.where(F.col("accuracy").isNotNull()).join(flips, "model_name", "left")
-            .select("model_name", "accuracy", "corr", *[f"flip_{v}" for v in NOISE_VARIANTS]))
+    known = latest.join(facts, "review_id", "left")
+    right = (F.col("original.label") == F.col("truth")).cast("double")
+    flips = [F.avg((F.col("original.label") != F.col(f"{v}.label")).cast("double")).alias(f"flip_{v}") for v in NOISE_VARIANTS]
+    summary = known.groupBy("model_name").agg(F.avg(right).alias("accuracy"), metrics.pearson("words", F.col("original.score")).alias("corr"), *flips)
+    return summary.where(F.col("accuracy").isNotNull())
 
 
 def confidence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
