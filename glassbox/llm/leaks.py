@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import GOLDEN, mix64
+from glassbox.llm.documents import without_keys
 from glassbox.llm.words import Words, text_blocks
 from glassbox.session import fresh_dir, ship_package
 
@@ -76,9 +77,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found."""
-    found = benchmark_leaks(docs, benchmark, threshold).select(F.col("id_key").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
-    return keyed.join(found, ["_id", "_text"], "left_anti").drop("_id", "_text")
+    return without_keys(docs, benchmark_leaks(docs, benchmark, threshold))
 
 
 def _marks(shingles: np.ndarray, n_words) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import mix64
 from glassbox.llm.components import connected_components
+from glassbox.llm.documents import one_for_each_key
 from glassbox.llm.words import Words, text_blocks
 from glassbox.session import fresh_dir, ship_package
 
@@ -77,9 +78,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995,
 
 def first_of_each_class(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without near copies: of each class one document stays, in one row."""
-    kept = near_copies(docs, **options).where("is_first").select(F.xxhash64("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
-    return keyed.join(kept, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    return one_for_each_key(docs, near_copies(docs, **options).where("is_first").select(F.xxhash64("doc_id").alias("id_key"), "text_key"))
 
 
 def _signatures(batches, length: int, shingle_words: int) -> Iterator[pa.RecordBatch]:

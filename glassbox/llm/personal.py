@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glassbox.llm.documents import packed
 from glassbox.llm.text_columns import words_of
 from glassbox.session import fresh_dir
 
@@ -82,6 +83,23 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
+def _words_before(text: Column, at: Column) -> Column:
+    """The last ``CONTEXT_WORDS`` words before a place, the nearest first."""
+    few = F.reverse(words_of(F.substring(text, F.greatest(at - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARACTERS)))))
+    return _whole_words(few, at <= CONTEXT_CHARACTERS, F.reverse(words_of(F.substring(text, F.lit(1), at))))
+
+
+def _words_after(text: Column, at: Column) -> Column:
+    """The first ``CONTEXT_WORDS`` words after a place."""
+    rest = F.char_length(text) - at
+    return _whole_words(words_of(F.substring(text, at + 1, F.lit(CONTEXT_CHARACTERS))), rest <= CONTEXT_CHARACTERS, words_of(F.substring(text, at + 1, rest)))
+
+
+def _whole_words(few: Column, complete: Column, every: Column) -> Column:
+    """The nearest words of ``few``, whose last one may be cut; of ``every`` if that one would be needed."""
+    return F.slice(F.when(complete | (F.size(few) > CONTEXT_WORDS), few).otherwise(every), 1, CONTEXT_WORDS)
+
+
 def find_personal_data(docs: DataFrame, least_texts: int = LEAST_TEXTS, least_share: float = LEAST_SHARE, least_bits: float = LEAST_BITS) -> DataFrame:
     """``doc_id``, ``id_key``, ``text_key``, ``base`` and ``spans`` for each different row of ``docs``, with ``copies``.
 
@@ -93,8 +111,7 @@ def find_personal_data(docs: DataFrame, least_texts: int = LEAST_TEXTS, least_sh
     keyed = docs.select("doc_id", F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     near = F.transform("base", lambda s: F.struct(
         F.substring("text", s["start"] + 1, s["stop"] - s["start"]).alias("entity"),
-        F.concat(F.slice(F.reverse(words_of(F.substring("text", F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARACTERS))))), 1, CONTEXT_WORDS),
-                 F.slice(words_of(F.substring("text", s["stop"] + 1, F.lit(CONTEXT_CHARACTERS))), 1, CONTEXT_WORDS)).alias("terms")))
+        F.concat(_words_before(F.col("text"), s["start"]), _words_after(F.col("text"), s["stop"])).alias("terms")))
     (keyed.withColumn("base", pattern_spans(F.col("text"))).select("doc_id", "id_key", "text_key", "base", near.alias("near")).write.parquet(f"{folder}/base"))
     base = docs.sparkSession.read.parquet(f"{folder}/base")
 
@@ -132,12 +149,12 @@ def _disclosed_terms(base: DataFrame, words: DataFrame, least_texts: int, least_
 
 def replace_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span replaced by the name of its kind, such as ``<email>``; disclosed terms are removed."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).select(F.col("id_key").alias("_id"), F.col("text_key").alias("_text"), F.col("spans").alias("_spans"))
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")}).join(found, ["_id", "_text"], "left")
+    found = find_personal_data(docs).where(F.size("spans") > 0).select("id_key", "text_key", "spans")
+    keyed = packed(docs).join(found, ["id_key", "text_key"], "left").select("row", "spans", "row.text")
     names = F.array(*[F.lit("" if kind == "term" else f"<{kind}>") for kind in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     step = lambda seen, s: F.when(s["start"] >= seen["at"], F.struct(s["stop"].alias("at"), F.concat(seen["parts"], F.array(
         F.substring("text", seen["at"] + 1, s["start"] - seen["at"]), F.get(names, s["kind"]))).alias("parts"))).otherwise(F.struct(F.greatest(seen["at"], s["stop"]).alias("at"), seen["parts"].alias("parts")))
     rest = lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring("text", seen["at"] + 1, F.char_length("text")))
-    cleaned = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, step, rest))
-    return keyed.withColumn("text", cleaned).drop("_id", "_text", "_spans")
+    cleaned = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, step, rest))
+    return keyed.select(*(cleaned.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns))

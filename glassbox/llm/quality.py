@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import mix64
+from glassbox.llm.documents import without_keys
+from glassbox.llm.vectors import typed
 from glassbox.llm.words import Words, packed_lists, text_blocks
 from glassbox.session import fresh_dir, ship_package
 
@@ -34,12 +36,17 @@ LEAST_WORDS = 10
 FEATURE_BITS = 18
 # The upper half is for features that tell how often a stem occurs.
 FEATURES = 2 << FEATURE_BITS
-STEM_BYTES = 4
-# Besides whether a stem occurs, features tell whether it does so at least this many times.
-STEM_TIMES = (2, 3, 5, 8)
+# Bytes of a word that count as its stem. Whether a stem of the first length occurs is a feature.
+STEM_BYTES = (4, 3, 6)
+# For stems of every length, features tell whether they occur at least this many times.
+STEM_TIMES = (2, 3, 5, 8, 12)
 EPOCHS = 20
 PEOPLE_RIGHT = 0.99
 TRAIN_ROWS = 10_000
+# Probability from which a document that no person has labelled is an example of junk or abuse.
+SURE = 0.9
+# Labellers that must have voted for it besides; only one knows abuse.
+LEAST_AGREED = {JUNK: 2, ABUSIVE: 1}
 # Clean documents score far lower than this.
 REJECT_FROM = 0.3
 
@@ -50,8 +57,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` (0 is junk) and
     ``toxic`` (1 is abusive), for some documents. Of a document labelled more than once the worst
     label counts; a null is no vote. Votes are counted over all documents. The scorers are trained
-    on up to ``train_rows`` labelled documents, chosen by a hash of their id. Without any such
-    documents all are kept. A document is kept if neither probability is over ``REJECT_FROM``. Null and
+    on up to ``train_rows`` labelled documents, chosen by a hash of their id, and on up to as
+    many examples of junk and of abuse again that only the other labellers found. Without any
+    labelled documents all are kept. A document is kept if neither probability is over ``REJECT_FROM``. Null and
     empty texts have no features and get the scorers' base rates.
     """
     spark = docs.sparkSession
@@ -61,18 +69,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
               .when(F.min("quality").isNotNull() | F.max("toxic").isNotNull(), CLEAN).otherwise(NO_VOTE))
     labels = labels.where("doc_id is not null").groupBy("doc_id").agg(people.cast("int").alias("people"))
 
-    patterns = (docs.mapInArrow(_voted, "doc_id long, votes int").join(labels, "doc_id", "left")
-                .groupBy("votes", F.coalesce("people", F.lit(NO_VOTE)).alias("people")).count().collect())
-    model = LabelModel(np.array([[*_unpacked(r["votes"]), r["people"]] for r in patterns]).reshape(len(patterns), -1), np.array([r["count"] for r in patterns]))
-
-    chosen = labels.where(F.col("people") != NO_VOTE).orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     folder = fresh_dir(spark, "quality")
-    chosen.write.parquet(f"{folder}/chosen")
+    docs.mapInArrow(_voted, f"{typed(docs, 'doc_id')}, votes int").join(labels, "doc_id", "left").withColumn("people", F.coalesce("people", F.lit(NO_VOTE))).write.parquet(f"{folder}/votes")
+    voted = spark.read.parquet(f"{folder}/votes")
+    patterns = voted.groupBy("votes", "people").count().collect()
+    votes = _vote_rows([(r["votes"], r["people"]) for r in patterns])
+    model = LabelModel(votes, np.array([r["count"] for r in patterns]))
+
+    _training_rows(voted, train_rows, votes, [r["votes"] for r in patterns], model.posterior(votes)).write.parquet(f"{folder}/chosen")
     sample = (docs.join(F.broadcast(spark.read.parquet(f"{folder}/chosen")), "doc_id").select("doc_id", "people", "text")
-              .mapInArrow(_described, "doc_id long, people int, votes int, features binary").dropDuplicates(["doc_id"]).toArrow())
+              .mapInArrow(_described, f"{typed(docs, 'doc_id')}, people int, votes int, features binary").dropDuplicates(["doc_id"]).toArrow())
     features = [np.frombuffer(f, np.int32) for f in sample["features"].to_pylist()]
-    votes = np.array([[*_unpacked(v), p] for v, p in zip(sample["votes"].to_pylist(), sample["people"].to_pylist(), strict=True)]).reshape(len(features), -1)
-    posterior = model.posterior(votes)
+    posterior = model.posterior(_vote_rows(list(zip(sample["votes"].to_pylist(), sample["people"].to_pylist(), strict=True))))
     order = np.argsort(sample["doc_id"].to_numpy())
     features, posterior = [features[k] for k in order], posterior[order]
     # What tells abuse apart is how often a stem occurs. Junk is found better without the counts.
@@ -82,11 +90,23 @@ def judge_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_RO
             .withColumn("kept", (F.col("junk") <= REJECT_FROM) & (F.col("abusive") <= REJECT_FROM)))
 
 
+def _training_rows(voted: DataFrame, train_rows: int, votes: np.ndarray, packed: list[int], posterior: np.ndarray) -> DataFrame:
+    """Documents to train on: labelled ones, and of junk and abuse as many again that only the other labellers are sure of."""
+    labelled = voted.where(F.col("people") != NO_VOTE).select("doc_id", "people").distinct()
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
+    counts = dict(chosen.groupBy("people").count().collect())
+    for kind, agreed in LEAST_AGREED.items():
+        sure = (votes[:, -1] == NO_VOTE) & (posterior[:, kind] >= SURE) & ((votes == kind).sum(axis=1) >= agreed)
+        sure = [packed[k] for k in np.flatnonzero(sure)]
+        if sure and kind in counts:
+            found = voted.where((F.col("people") == NO_VOTE) & F.col("votes").isin(sure) & F.col("doc_id").isNotNull()).select("doc_id", "people").distinct()
+            chosen = chosen.union(found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(counts[kind]))
+    return chosen
+
+
 def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, labels).where("not kept").select(F.col("id_key").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
-    return keyed.join(rejected, ["_id", "_text"], "left_anti").drop("_id", "_text")
+    return without_keys(docs, judge_quality(docs, labels).where("not kept"))
 
 
 class LabelModel:
@@ -98,25 +118,26 @@ class LabelModel:
 
     def __init__(self, votes: np.ndarray, counts: np.ndarray, rounds: int = 50):
         # To begin with, a pattern belongs to the classes that got votes, and clean ones weigh least.
-        belief = np.stack([(votes == c).sum(axis=1) * (1 if c == CLEAN else 10) + 0.01 for c in range(CLASSES)], axis=1) if len(votes) else np.empty((0, CLASSES))
+        belief = np.stack([(votes == c).sum(axis=1) * (1, 10, 1000)[c] + 0.01 for c in range(CLASSES)], axis=1) if len(votes) else np.empty((0, CLASSES))
         belief /= belief.sum(axis=1, keepdims=True)
         for _ in range(rounds):
             weight = belief * counts[:, None]
             self.share = (weight.sum(axis=0) + 1) / (weight.sum() + CLASSES)
-            seen = np.stack([(votes == v).T @ weight for v in range(CLASSES)], axis=2) + 0.1
-            seen[-1] = (1 - PEOPLE_RIGHT) / (CLASSES - 1)
-            np.fill_diagonal(seen[-1], PEOPLE_RIGHT)
-            #: By labeller, class and vote. Not voting says nothing about the class.
-            self.rates = np.append(seen / seen.sum(axis=2, keepdims=True), np.ones((votes.shape[1], CLASSES, 1)), axis=2)
+            seen = np.stack([(votes == v).T @ weight for v in range(CLASSES + 1)], axis=2) + 0.1
+            #: By labeller, class and vote. A rule that finds nothing tells something too.
+            self.rates = seen / seen.sum(axis=2, keepdims=True)
+            # Which documents people look at says nothing about their class.
+            self.rates[-1] = 1
             belief = self.posterior(votes)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Probability of each class for each row of votes."""
+        """Probability of each class for each row of votes. Where people voted, only their vote counts."""
         if not len(votes):
             return np.empty((0, CLASSES))
         score = np.log(self.share) + sum(np.log(self.rates[k][:, votes[:, k]]).T for k in range(votes.shape[1]))
         score = np.exp(score - score.max(axis=1, keepdims=True))
-        return score / score.sum(axis=1, keepdims=True)
+        people = np.where(votes[:, -1:] == np.arange(CLASSES), PEOPLE_RIGHT, (1 - PEOPLE_RIGHT) / (CLASSES - 1))
+        return np.where(votes[:, -1:] == NO_VOTE, score / score.sum(axis=1, keepdims=True), people)
 
 
 def trained(features: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray, float]:
@@ -146,8 +167,9 @@ def trained(features: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray,
     return (weight * scale).astype(np.float32), float(bias)
 
 
-def _unpacked(votes: int) -> list[int]:
-    return [votes >> 2 * k & 3 for k in range(len(LIMITS) + 1)]
+def _vote_rows(votes: list[tuple[int, int]]) -> np.ndarray:
+    """One row of votes for each pair of packed votes and people's vote."""
+    return np.array([[*(packed >> 2 * k & 3 for k in range(len(LIMITS) + 1)), people] for packed, people in votes], np.int64).reshape(-1, len(LIMITS) + 2)
 
 
 def _statistics(text: pa.Array, words: Words) -> np.ndarray:
@@ -193,14 +215,17 @@ def _votes(text: pa.Array, words: Words, statistics: np.ndarray) -> np.ndarray:
 
 def _features(text: pa.Array, words: Words, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word stems, how often they occur, and rounded statistics of each document, each feature once, and where each document's begin."""
-    stems = Words(text, letters=STEM_BYTES)
-    shift, mask = np.uint64(64 - FEATURE_BITS), (1 << FEATURE_BITS) - 1
-    seen, times = np.unique(stems.document << FEATURE_BITS | (stems.hashes >> shift).astype(np.int64), return_counts=True)
-    owner, stem = seen >> FEATURE_BITS << FEATURE_BITS + 1, seen & mask
-    keys = [owner | stem]
-    for least in STEM_TIMES:
-        hashed = mix64((stem | least << FEATURE_BITS).astype(np.uint64)) >> shift
-        keys.append((owner | 1 << FEATURE_BITS | hashed.astype(np.int64))[times >= least])
+    shift, mask, keys = np.uint64(64 - FEATURE_BITS), (1 << FEATURE_BITS) - 1, []
+    for letters in STEM_BYTES:
+        stems = Words(text, letters=letters)
+        seen, times = np.unique(stems.document << FEATURE_BITS | (stems.hashes >> shift).astype(np.int64), return_counts=True)
+        owner, stem = seen >> FEATURE_BITS << FEATURE_BITS + 1, seen & mask
+        if letters == STEM_BYTES[0]:
+            keys.append(owner | stem)
+        for least in STEM_TIMES:
+            often = times >= least
+            hashed = mix64((stem[often] | least << FEATURE_BITS | letters << FEATURE_BITS + 6).astype(np.uint64)) >> shift
+            keys.append(owner[often] | 1 << FEATURE_BITS | hashed.astype(np.int64))
     with_words = np.flatnonzero(words.counts)
     for k in range(statistics.shape[1]):
         rounded = np.minimum(20 * statistics[with_words, k], 20).astype(np.uint64) + np.uint64(100 * (k + 1))
