@@ -45,6 +45,11 @@ def tokens(text) -> Column:
     return F.filter(F.split(spaced, " "), lambda t: t != F.lit(""))
 
 
+def words(text) -> Column:
+    """The distinct runs of letters, digits and underscores; anything else separates them."""
+    return F.array_distinct(F.regexp_extract_all(_col(text), F.lit(f"[{WORD_CHARS}]+"), F.lit(0)))
+
+
 def word_count(text) -> Column:
     """Number of white-space separated tokens; blank gives 0, NULL gives NULL."""
     t = _col(text)

@@ -23,9 +23,12 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
+import numpy as np
 import pandas as pd
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from glassbox.functions.arrays import bind
 from glassbox.functions.text import WHITE_SPACE_CHARS, token_matches, truncate
@@ -173,6 +176,37 @@ class BatchTextScorer:
         return _score(col)
 
 
+class LoadedTextScorer:
+    """Score texts with a model that each Python worker loads once.
+
+    ``load`` takes no arguments and returns a function from a list of texts to their probabilities
+    of POSITIVE. It is called on the executors, once in each worker process, so the model itself never
+    travels. Texts are cut to ``max_chars`` and handed over up to ``batch_size`` at a time.
+    """
+
+    def __init__(self, load: Callable[[], Callable[[list[str]], Sequence[float]]], max_chars: int | None = 512, batch_size: int = 64):
+        ship_package(SparkSession.active())
+
+        def make_predict():
+            predict = load()
+            return lambda texts: np.asarray(predict([str(t) for t in texts]), dtype=np.float64)
+
+        self.max_chars = max_chars
+        self._p = predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size)
+
+    def score(self, text) -> Column:
+        """``struct<z, label, confidence, p_positive>``, all NULL for a NULL text; ``z`` always is."""
+        text = F.col(text) if isinstance(text, str) else text
+        cut = text if self.max_chars is None else truncate(text, self.max_chars)
+        p = F.when(text.isNotNull(), self._p(F.coalesce(cut, F.lit(""))))
+
+        def fields(p):
+            return F.struct(F.lit(None).cast("int").alias("z"), F.when(p > 0.5, "POSITIVE").when(p.isNotNull(), "NEGATIVE").alias("label"),
+                            F.greatest(p, 1 - p).alias("confidence"), p.alias("p_positive"))
+
+        return bind(p, fields)
+
+
 # --------------------------------------------------------------------------
 # Tabular scorers
 # --------------------------------------------------------------------------

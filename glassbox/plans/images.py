@@ -122,7 +122,7 @@ def image_partitioned_export(spark: SparkSession, tables_dir: str, out_dir: str
                     F.when(F.col("birdtype") == 0, "waterbird").otherwise("landbird").alias("class_dir"),
                     paths.base_name("img_filename").alias("name"), "content")
     rows.write.mode("errorifexists").partitionBy("split_dir", "class_dir").parquet(out)
-    return spark.read.parquet(out).select("img_id", "split_dir", "class_dir", "name", "content")
+    return spark.read.schema(rows.schema).parquet(out).select("img_id", "split_dir", "class_dir", "name", "content")
 
 
 # ---------------------------------------------------------------- pixels

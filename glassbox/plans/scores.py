@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from glassbox.functions import text
 from glassbox.functions.text import normalise_label
 from glassbox.operators import calls as C
-from glassbox.operators import metrics, slices
+from glassbox.operators import drift, metrics, slices
 from glassbox.operators.joins import salted_lookup_join
+from glassbox.operators.linear import linear_surrogate
 from glassbox.operators.reviews import clean_reviews, distinct_by_key, is_clean, truth_label
 from glassbox.operators.upsert import ScoreTable
 from glassbox.session import fresh_dir
@@ -89,6 +90,31 @@ def model_upgrade_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return slices.upgrade_report(pairs)
 
 
+def logged_model_surrogate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A linear surrogate of each model's logged probabilities on the words of the rewrite rules."""
+    rules = read_table(spark, tables_dir, "rewrite_rules").select(F.lower(text.strip_ws("find_text"))).distinct()
+    listed = sorted(row[0] for row in rules.collect())
+    held = F.array_intersect(text.words(F.lower(text.truncate("text", 512))), F.array(*map(F.lit, listed)).cast("array<string>"))
+    judged = _judged(spark, tables_dir, [held.alias("held")])
+    positive = F.when(F.col("label") == "POSITIVE", F.col("score")).otherwise(1 - F.col("score"))
+    return linear_surrogate(judged.withColumn("p", positive), "model_name", "held", "p", listed).select(
+        "model_name", F.col("feature").alias("word"), F.col("n").alias("n_reviews"), "weight", "intercept", "r2")
+
+
+def model_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model's original-text predictions of each month are from those of its first month."""
+    calls = C.distinct_calls(C.valid_calls(_log(spark, tables_dir)).where(F.col("variant") == "original"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / F.lit(86_400_000_000)).cast("int"))
+    positive = F.when(F.col("label") == "POSITIVE", F.col("score")).otherwise(1 - F.col("score"))
+    months = calls.select("model_name", F.substring(day.cast("string"), 1, 7).alias("month"), "label", "score", positive.alias("p"))
+    told = months.groupBy("model_name", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == "POSITIVE").cast("double")).alias("positive_share"), F.avg("score").alias("mean_confidence"))
+    moved = drift.distance_to_first(months, "model_name", "month", "p")
+    return told.join(moved, ["model_name", "month"]).select(
+        "model_name", "month", "n", "positive_share", "mean_confidence", "distance",
+        (F.col("distance") > 1.358 * F.sqrt(1 / F.col("n") + 1 / F.col("n_first"))).alias("drifted"))
+
+
 def _length_corr(spark, d) -> DataFrame:
     orig = _latest(spark, d).where(F.col("variant") == "original")
     rev = read_table(spark, d, "reviews").where(F.col("text").isNotNull())
@@ -193,7 +219,7 @@ def score_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
               .when(F.col("_exists").isNull(), "orphan"))
     tagged = checked.withColumn("reason", reason).drop("_exists")
     tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out}/_tagged")
-    tagged = spark.read.parquet(f"{out}/_tagged")
+    tagged = spark.read.schema(tagged.schema).parquet(f"{out}/_tagged")
     clean = tagged.where(F.col("reason").isNull()).select(
         "score_id", "review_id", "model_name", "variant", "label", "score",
         F.when(F.col("label") == "POSITIVE", F.col("score")).otherwise(F.lit(1.0) - F.col("score"))
@@ -217,7 +243,7 @@ def review_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
               .when(~text.has_content("text"), "empty_text"))
     tagged = rev.withColumn("reason", reason)
     tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out}/_tagged")
-    tagged = spark.read.parquet(f"{out}/_tagged")
+    tagged = spark.read.schema(tagged.schema).parquet(f"{out}/_tagged")
     late_days = F.floor((F.unix_micros("ingested_at") - F.unix_micros("created_at")) / F.lit(86_400_000_000))
     clean = tagged.where(F.col("reason").isNull()).select(
         "review_id", "product_id", "polarity", truth_label().alias("label"), "text",
