@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glassbox.functions import text
+from glassbox.functions.arrays import bind
 from glassbox.functions.text import normalise_label
 from glassbox.operators import calls as C
 from glassbox.operators import drift, metrics, slices
@@ -71,7 +72,7 @@ def _judged(spark, d, attributes: list[Column] = ()) -> DataFrame:
 def weak_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and overconfidence of each model by language, length and quarter of the reviews, alone and combined."""
     lang = F.coalesce(F.nullif(F.lower(text.strip_ws("lang")), F.lit("")), F.lit("unknown"))
-    length = F.coalesce(metrics.right_closed_bin(text.word_count("text"), LENGTH_EDGES).cast("string"), F.lit("none"))
+    length = F.coalesce(bind(text.word_count("text"), lambda words: metrics.right_closed_bin(words, LENGTH_EDGES)).cast("string"), F.lit("none"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
     quarter = F.concat(F.year(day), F.lit("Q"), F.quarter(day))
     judged = _judged(spark, tables_dir, [lang.alias("lang"), length.alias("length_bin"), quarter.alias("quarter")])
