@@ -3,10 +3,13 @@
 Two texts are linked if the Jaccard similarity of their sets of five-word sequences
 is 0.8 or more. Candidates come from MinHash bands: texts that agree in all minimum
 hashes of one band are candidates. The bands are as long as the wanted recall of links
-at the threshold allows. All texts that candidates connect are then compared exactly.
+at the threshold allows. Candidates are then compared exactly.
 
-Equal texts count as one, so copies are never compared with each other. Large sets of
-candidates are compared in cells of two blocks each, which run in different tasks.
+Equal texts count as one, so copies are never compared with each other. Texts that
+candidates connect are compared together while they fit one block. Larger sets are dealt
+into blocks, and a text meets another block only if it has a candidate there. Chains of
+texts, each somewhat like the next, thus cost as much as they have candidates. Each pair of
+blocks is a cell of its own, so a large set runs in many tasks.
 """
 
 from __future__ import annotations
@@ -20,13 +23,15 @@ from pyspark.sql import functions as F
 
 from glassbox.functions.hashing import mix64
 from glassbox.llm.components import connected_components
-from glassbox.llm.documents import one_for_each_key
+from glassbox.llm.documents import document_keys, one_for_each_key
 from glassbox.llm.words import Words, text_blocks
 from glassbox.session import fresh_dir, ship_package
 
 TREES = 20
 LONGEST_PREFIX = 12
+# A block has about so many texts, and so many bytes of text.
 BLOCK_TEXTS = 256
+BLOCK_BYTES = 8 << 20
 COLUMNS = 4096
 MAP_BYTES = 1 << 20
 
@@ -53,15 +58,15 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995,
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    docs = docs.select("doc_id", "text", *document_keys(), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
     folder = fresh_dir(spark, "near-copies")
     length = prefix_length(threshold, recall)
     docs.mapInArrow(lambda batches: _signatures(batches, length, shingle_words),
-                    "doc_id long, id_key long, text_key long, text_id long, nodes array<long>").write.parquet(f"{folder}/signatures")
+                    "doc_id long, id_key long, text_key long, size long, text_id long, nodes array<long>").write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
 
-    candidates = connected_components(_candidates(signatures))
-    _compared(docs, signatures, candidates, threshold, shingle_words).write.parquet(f"{folder}/links")
+    comparison_cells(signatures, connected_components(_candidates(signatures))).write.parquet(f"{folder}/cells")
+    _compared(docs, spark.read.parquet(f"{folder}/cells"), threshold, shingle_words).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     roots = connected_components(links.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
 
@@ -72,7 +77,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995,
     classes = texts.groupBy("root").agg(F.min("document").alias("first"))
     texts = texts.join(classes, "root").select("text_id", "first", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    return (signatures.drop("nodes").join(texts, "text_id")
+    return (signatures.drop("nodes", "size").join(texts, "text_id")
             .select("doc_id", "text_key", F.col("first.doc_id").alias("class_id"), "n_links", is_first.alias("is_first")))
 
 
@@ -95,9 +100,9 @@ def _signatures(batches, length: int, shingle_words: int) -> Iterator[pa.RecordB
                 nodes[:, k // length] = mix64(nodes[:, k // length] + least + np.uint64(k))
         edges = np.concatenate([[0], np.cumsum(np.diff(starts) > 0)]) * TREES
         yield pa.RecordBatch.from_arrays(
-            [*(block.column(c) for c in ("doc_id", "id_key", "text_key")), pa.array(words.texts().view(np.int64)),
+            [*(block.column(c) for c in ("doc_id", "id_key", "text_key", "size")), pa.array(words.texts().view(np.int64)),
              pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(nodes.ravel().view(np.int64)))],
-            names=["doc_id", "id_key", "text_key", "text_id", "nodes"])
+            names=["doc_id", "id_key", "text_key", "size", "text_id", "nodes"])
 
 
 def _candidates(signatures: DataFrame) -> DataFrame:
@@ -107,18 +112,32 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     return under.join(least, "node").where("text_id != b").select(F.col("text_id").alias("a"), "b").distinct()
 
 
-def _compared(docs: DataFrame, signatures: DataFrame, candidates: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+def comparison_cells(signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """The cells in which each text is compared: ``root``, its ``block`` and the blocks it meets, ``others``.
+
+    ``components`` has ``node`` and ``root`` for each text that candidates connect to a smaller one.
+    ``id_key`` and ``text_key`` name one of the documents with the text.
+    """
+    members = components.select(F.col("node").alias("text_id"), "root").union(components.select("root", "root").distinct())
+    one_each = signatures.groupBy("text_id").agg(F.min(F.struct("id_key", "text_key", "size", "nodes")).alias("row"))
+    members = members.join(one_each, "text_id").select("text_id", "root", "row.*")
+    needed = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).cast("int")
+    members = members.join(members.groupBy("root").agg(F.greatest(needed, F.lit(1)).alias("blocks")), "root")
+    members = members.withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
+
+    under = members.where("blocks > 1").select("text_id", "block", F.explode("nodes").alias("node"))
+    met = under.join(under.groupBy("node").agg(F.collect_set("block").alias("others")), "node")
+    met = met.select("text_id", F.explode("others").alias("other")).groupBy("text_id").agg(F.collect_set("other").alias("others"))
+    return members.join(met, "text_id", "left").select(
+        "text_id", "id_key", "text_key", "root", "block", F.coalesce("others", F.array("block")).alias("others"))
+
+
+def _compared(docs: DataFrame, cells: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """``text_id``, ``n_links`` and ``root``, the smallest text it is linked to, from each cell."""
-    members = candidates.select(F.col("node").alias("text_id"), "root").union(candidates.select("root", "root").distinct())
-    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
-    one_each = signatures.groupBy("text_id").agg(F.min(F.struct("id_key", "text_key")).alias("row"))
-    members = (members.join(blocks, "root").join(one_each, "text_id")
-               .select("text_id", "root", "blocks", "row.*", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int").alias("block")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = (docs.select("id_key", "text_key", "text").join(members, ["id_key", "text_key"])
-             .select("text_id", "text", "root", "block", other)
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    return cells.groupBy("root", "low", "high").applyInArrow(
+    rows = (docs.select("id_key", "text_key", "text").join(cells, ["id_key", "text_key"])
+            .select("text_id", "text", "root", "block", F.explode("others").alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return rows.groupBy("root", "low", "high").applyInArrow(
         lambda key, rows: _links(key, rows, threshold, shingle_words), "text_id long, n_links long, root long")
 
 
