@@ -13,6 +13,8 @@ document. N-grams thus travel once for each block, not once for each time they o
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,10 +81,10 @@ def _counts(key, rows: pa.Table, order: int, slices: int, shift: np.uint64) -> p
     words, _, grams = _grams(rows, order, shift)
     grams, counts = np.unique(grams, return_counts=True)
     counts[np.searchsorted(grams, EVERY_WORD >> shift)] = len(words.hashes)
-    # Sorted hashes fall into slices one after the other.
-    edges = np.searchsorted((grams << shift >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
-    full = [k for k in range(slices) if edges[k] < edges[k + 1]]
-    part = [slice(edges[k], edges[k + 1]) for k in full]
+    # Sorted hashes fall into slices one after the other. Only slices with n-grams of the block get a row.
+    slice_of = (grams << shift >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, slice_of[1:] != slice_of[:-1]))
+    full, part = slice_of[starts].astype(np.int32), [slice(a, b) for a, b in itertools.pairwise([*starts, len(grams)])]
     return pa.table({"block": pa.array([key[0].as_py()] * len(full), pa.int64()), "slice": pa.array(full, pa.int32()),
                      "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in part], pa.binary()), "counts": pa.array([_packed(counts[p]) for p in part], pa.binary())})
 
