@@ -24,10 +24,16 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 CENTRAL_SHARE = 0.75
 STEPS = 4
-# Squared distance above which a document is rejected: a normal vector of four passes it once in a thousand times.
-MOST_DISTANCE = 18.467
-# Variance that every direction has at least; without it, a group of nearly equal documents would bear no other.
-LEAST_VARIANCE = 0.02
+# By so much the spread of the central three quarters of normal vectors of four falls short of the spread of all.
+CENTRAL_CORRECTION = 1.486
+# Squared distance above which a document is rejected: a normal vector of four passes it once in a million times.
+MOST_DISTANCE = 33.377
+# Each group's variances get this share of those over the whole corpus. Statistics that are 0 for most documents
+# have no spread of their own among the central ones, and any other value would be infinitely far.
+CORPUS_SHARE = 0.1
+LEAST_VARIANCE = 1e-6
+# Documents of one origin are dealt to so many tasks where they meet its estimates.
+SALTS = 64
 SMOOTHING = 20.0
 VECTOR = ("x0", "x1", "x2", "x3")
 PAIRS = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
@@ -69,24 +75,27 @@ def judge_outliers(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_dir(spark, "outliers")
     origin = F.concat_ws("|", *[F.coalesce(F.concat(F.lit("="), c), F.lit("-")) for c in ("lang", "source")])
-    text_statistics(docs).withColumns({"origin": origin} | _vector()).write.parquet(f"{folder}/statistics")
+    salt = F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(SALTS)).cast("int")
+    text_statistics(docs).withColumns({"origin": origin, "salt": salt} | _vector()).write.parquet(f"{folder}/statistics")
     rows = spark.read.parquet(f"{folder}/statistics")
 
-    worded = rows.where("n_words > 0").select("origin", *VECTOR)
+    worded = rows.where("n_words > 0").select("origin", "salt", *VECTOR)
+    overall = worded.agg(*[F.var_pop(x) for x in VECTOR]).first()
+    floors = [max(CORPUS_SHARE * (variance or 0.0), LEAST_VARIANCE) for variance in overall]
     # The first centre are the medians; every direction counts alike.
     spread = worded.groupBy("origin").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(VECTOR)])
     spread = spread.select("*", *[F.lit(float(i == j)).alias(f"l{i}{j}") for i, j in PAIRS])
     for step in range(STEPS):
-        near = worded.join(spread, "origin").select("origin", *VECTOR, _distance().alias("distance"))
+        near = worded.join(_salted(spread), ["origin", "salt"]).select("origin", "salt", *VECTOR, _distance().alias("distance"))
         central = near.groupBy("origin").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("most"))
-        near = near.join(central, "origin").where("distance <= most")
-        _estimated(near).write.parquet(f"{folder}/spread{step}")
+        near = near.join(_salted(central), ["origin", "salt"]).where("distance <= most")
+        _estimated(near, floors).write.parquet(f"{folder}/spread{step}")
         spread = spark.read.parquet(f"{folder}/spread{step}")
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    judged = rows.join(spread, "origin", "left").withColumns({"base_failed": failed, "distance": _distance()})
+    judged = rows.join(_salted(spread), ["origin", "salt"], "left").withColumns({"base_failed": failed, "distance": _distance()})
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MOST_DISTANCE)
-    return judged.withColumn("kept", kept).select(*[c for c in rows.columns if c not in ("origin", *VECTOR)], "base_failed", "distance", "kept")
+    return judged.withColumn("kept", kept).select(*[c for c in rows.columns if c not in ("origin", "salt", *VECTOR)], "base_failed", "distance", "kept")
 
 
 def _vector() -> dict[str, Column]:
@@ -107,13 +116,18 @@ def _distance() -> Column:
     return sum((y * y for y in solved[1:]), solved[0] * solved[0])
 
 
-def _estimated(near: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance for each origin."""
+def _salted(estimates: DataFrame) -> DataFrame:
+    """The one row of each origin, copied for every salt."""
+    return estimates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
+def _estimated(near: DataFrame, floors: list[float]) -> DataFrame:
+    """Centre and Cholesky factor of the covariance for each origin; ``floors`` are added to the variances."""
     moments = near.groupBy("origin").agg(
         *[F.avg(x).alias(f"m{i}") for i, x in enumerate(VECTOR)],
         *[F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i, j in PAIRS])
     for i, j in PAIRS:
-        value = F.col(f"c{i}{j}") + (LEAST_VARIANCE if i == j else 0.0)
+        value = CENTRAL_CORRECTION * F.col(f"c{i}{j}") + (floors[i] if i == j else 0.0)
         for k in range(j):
             value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         moments = moments.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))

@@ -12,6 +12,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from glassbox.llm import archives, backoff, leaks, near_copies, outliers, personal, preferences, quality, repeats, tokens
@@ -103,6 +104,17 @@ def test_large_groups_are_compared_in_cells(monkeypatch, spark):
     assert {(r.class_id, r.n_links) for r in near_copies.near_copies(rows).collect()} == {(0, 29)}
 
 
+def test_a_chain_of_texts_is_compared_along_its_links(monkeypatch, spark):
+    """Each text has candidates only in the next and the last one, so it meets three blocks at most, not all."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
+    chain = spark.createDataFrame([(k, k, k, 100, k, [k, k + 1]) for k in range(400)], "doc_id long, id_key long, text_key long, size long, text_id long, nodes array<long>")
+    components = spark.createDataFrame([(k, 0) for k in range(1, 400)], "node long, root long")
+    cells = near_copies.comparison_cells(chain, components).collect()
+    block = {r.text_id: r.block for r in cells}
+    assert len(set(block.values())) > 50
+    assert all(set(r.others) == {block[k] for k in (r.text_id - 1, r.text_id, r.text_id + 1) if k in block} for r in cells)
+
+
 def test_benchmark_leaks(spark, docs):
     item = PASSAGE.split()[5:35]
     near = [*item[:-1], "other"]
@@ -201,6 +213,43 @@ def test_robust_outliers(spark):
     assert not found[100].base_failed and found[100].n_symbols == 600 and found[102].n_repeat_words == 120
 
 
+def test_outliers_follow_the_covariance_of_their_source(spark):
+    """Here long words come in capitals. A text of long words in small letters is odd, though neither its length nor its letters are."""
+    def made(share: int, long: str) -> str:
+        return " ".join(long if k * share // 100 != (k + 1) * share // 100 else RANDOM.choice(["abc", "abcd", "bc", "cde"]) + str(k) for k in range(200))
+
+    rows = [(k, made(20 + k % 60, "LONGER"), "en", "a") for k in range(300)]
+    rows = [(k, " ".join(w + str(i) for i, w in enumerate(t.split())), *rest) for k, t, *rest in rows]
+    odd = " ".join(w + str(i) for i, w in enumerate(made(75, "longer").split()))
+    found = outliers.judge_outliers(spark.createDataFrame([*rows, (1000, odd, "en", "a")], "doc_id long, text string, lang string, source string")).collect()
+    assert [r.doc_id for r in found if not r.kept] == [1000]
+
+
+def brute_distances(vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Squared distances of one group in plain numpy."""
+    centre, spread = np.median(vectors, axis=0), np.eye(vectors.shape[1])
+    for step in range(outliers.STEPS + 1):
+        off = vectors - centre
+        distance = (off @ np.linalg.inv(spread) * off).sum(axis=1)
+        if step < outliers.STEPS:
+            central = vectors[distance <= np.quantile(distance, outliers.CENTRAL_SHARE, method="inverted_cdf")]
+            centre, spread = central.mean(axis=0), np.cov(central.T, bias=True) * outliers.CENTRAL_CORRECTION + np.diag(floors)
+    return distance
+
+
+def test_outlier_distances_equal_plain_numpy(spark):
+    rows = [(k, " ".join(w.upper() if RANDOM.random() < 0.2 else w * RANDOM.randint(1, 1 + k % 3) for w in text(60 + k).split()), "en", "a") for k in range(101)]
+    found = sorted(outliers.judge_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect())
+    total = np.array([r.n_words for r in found]) + outliers.SMOOTHING
+
+    def rate(name: str, usual: float) -> np.ndarray:
+        return (np.array([r[name] for r in found]) + usual * outliers.SMOOTHING) / total
+
+    vectors = np.stack([np.log(rate("word_chars", 5.0)), np.sqrt(rate("n_symbols", 0.0)), np.sqrt(rate("n_capitals", 0.2)), np.sqrt(rate("n_repeat_words", 0.0))], axis=1)
+    floors = np.maximum(outliers.CORPUS_SHARE * vectors.var(axis=0), outliers.LEAST_VARIANCE)
+    assert [r.distance for r in found] == pytest.approx(list(brute_distances(vectors, floors)), rel=1e-6)
+
+
 def test_preferences_share_one_prompt(spark):
     shared = [(1, side, 0, "user", "Hi") for side in preferences.SIDES]
     rows = [*shared, (1, "chosen", 1, "assistant", "Good é"), (1, "rejected", 1, "assistant", None), (1, "chosen", 2, "user", "Bye"), (1, "rejected", 2, "user", "Bye"), (2, "chosen", 0, None, "alone")]
