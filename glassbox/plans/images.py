@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from glassbox.functions import paths
 from glassbox.functions.imaging import IMAGENET_MEAN
-from glassbox.operators import annotations, images, selection, surrogate
+from glassbox.operators import annotations, images, selection, surrogate, training
 from glassbox.session import fresh_dir
 from glassbox.sources import csv as csv_io
 from glassbox.sources.images import decode_column
@@ -167,6 +167,24 @@ def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("path", "logits", "probability", "prediction")
 
 
+def bird_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability that each labelled image shows a land bird, by a model of its mean colour trained on the training images.
+
+    Writes ``<out>/colours`` and ``<out>/model``. All images are scored with the model as it was saved. Without
+    training images there is no model and no row.
+    """
+    out = (out_dir or fresh_dir(spark, "bird-classifier")).rstrip("/")
+    usable = labelled_images(spark, tables_dir).where((F.col("status") == "ok") & F.col("birdtype").isNotNull())
+    images.mean_colours(usable).select("img_id", "birdtype", "train", "colour").write.parquet(f"{out}/colours")
+    colours = spark.read.parquet(f"{out}/colours")
+    train = colours.where("train")
+    if train.isEmpty():
+        return spark.createDataFrame([], "img_id long, birdtype int, train boolean, p_land double, prediction int")
+    training.fit_logistic(train, "colour", "birdtype", 0.001, f"{out}/model")
+    scored = training.score_logistic(colours, f"{out}/model", "colour", "p_land")
+    return scored.select("img_id", "birdtype", "train", "p_land", F.when(F.col("p_land") > 0.5, 1).otherwise(0).alias("prediction"))
+
+
 def image_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integrated-gradients map of every decodable image for its predicted class, from black and from a mean colour."""
     baselines = {**images.BLACK, "mean_colour": tuple(IMAGENET_MEAN)}

@@ -9,7 +9,7 @@ from glassbox.functions import text
 from glassbox.functions.arrays import bind
 from glassbox.functions.text import normalise_label
 from glassbox.operators import calls as C
-from glassbox.operators import drift, metrics, slices
+from glassbox.operators import drift, metrics, recalibration, slices
 from glassbox.operators.joins import salted_lookup_join
 from glassbox.operators.linear import linear_surrogate
 from glassbox.operators.reviews import clean_reviews, distinct_by_key, is_clean, truth_label
@@ -63,10 +63,10 @@ def accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit(0.0)).alias("recall"))
 
 
-def _judged(spark, d, attributes: list[Column] = ()) -> DataFrame:
+def _judged(spark, d, attributes: list[Column] = (), kept: tuple[str, ...] = ("review_id", "model_name", "label", "score")) -> DataFrame:
     """The latest original call of each model on each clean review, with label, score, truth and attributes of the review."""
     original = C.latest_calls(C.valid_calls(_log(spark, d)).where(F.col("variant") == "original"))
-    return original.select("review_id", "model_name", "label", "score").join(clean_reviews(read_table(spark, d, "reviews"), list(attributes)), "review_id")
+    return original.select(*kept).join(clean_reviews(read_table(spark, d, "reviews"), list(attributes)), "review_id")
 
 
 def weak_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +91,21 @@ def model_upgrade_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return slices.upgrade_report(pairs)
 
 
+def recalibration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each model is right at each level of confidence, as steps that rise with its score.
+
+    Writes ``<out>/steps``, which is returned, and ``<out>/calls``, the judged calls with their corrected confidence.
+    """
+    out = (out_dir or fresh_dir(spark, "recalibration")).rstrip("/")
+    _judged(spark, tables_dir, kept=("review_id", "model_name", "label", "score", "score_id")).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    steps = recalibration.isotonic_steps(judged.withColumn("right", F.col("label") == F.col("truth")), "model_name", "score", "right")
+    steps.withColumnRenamed("mean_score", "mean_confidence").write.parquet(f"{out}/steps")
+    steps = spark.read.parquet(f"{out}/steps")
+    recalibration.corrected(judged.select("model_name", "score_id", "score"), steps, "model_name", "score").select("score_id", "score", "corrected").write.parquet(f"{out}/calls")
+    return steps
+
+
 def logged_model_surrogate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A linear surrogate of each model's logged probabilities on the words of the rewrite rules."""
     rules = read_table(spark, tables_dir, "rewrite_rules").select(F.lower(text.strip_ws("find_text"))).distinct()
