@@ -225,3 +225,8 @@ def test_counterfactuals_match_plain_string_replacement(spark, sf0001):
         p = scorer.p_positive_batch([text])[0]
         assert r["new_label"] == ("POSITIVE" if p > 0.5 else "NEGATIVE")
         assert r["flipped"] == (r["label"] != r["new_label"])
+
+
+def test_words_are_counted_once_for_all_bins(spark, sf0001):
+    plan = reviews.right_closed_bins(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
