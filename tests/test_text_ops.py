@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from glassbox.functions import rewrite, text
+from glassbox.operators import surrogate
 from glassbox.operators.metrics import right_closed_bin
-from glassbox.operators.scorers import audit_text_scorer
+from glassbox.operators.scorers import AUDIT_NEGATIVE, AUDIT_POSITIVE, LexiconScorer, audit_text_scorer
 from glassbox.plans import reviews
 
 ODD_TEXTS = [
@@ -227,6 +229,36 @@ def test_counterfactuals_match_plain_string_replacement(spark, sf0001):
         assert r["flipped"] == (r["label"] != r["new_label"])
 
 
+class WholeTexts:
+    """A scorer that can only score texts, not words."""
+
+    def __init__(self, scorer):
+        self.p_positive_batch = scorer.p_positive_batch
+
+
+class NoTexts(LexiconScorer):
+    def p_positive_batch(self, texts):
+        raise AssertionError("a scorer that adds up words needs no texts of variants")
+
+
+@pytest.mark.parametrize("classes", ["predicted", "both"])
+def test_surrogates_from_words_equal_those_from_texts(spark, classes):
+    # Made-up reviews: capitals, attached punctuation, wide spaces, no listed word, more words than features, no word.
+    texts = ["Good good, not\u3000good-bad GREAT\nday", "caf\u00e9 good\u00a0bad", "nothing to see", "...", "worst",
+             "love it, " + " ".join(f"w{k} bad{k % 3}" for k in range(30)) + " not best"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    scorer = NoTexts(AUDIT_POSITIVE, AUDIT_NEGATIVE)
+
+    def fits(by):
+        rows = surrogate.text_surrogates(df, by, "id", "text", num_samples=40, num_features=5, classes=classes).collect()
+        return {(r["id"], r["class"], r.feature): (r.weight, r.intercept, r.r2) for r in rows}
+
+    found, want = fits(scorer), fits(WholeTexts(LexiconScorer(AUDIT_POSITIVE, AUDIT_NEGATIVE)))
+    assert found.keys() == want.keys() and {k[0] for k in found} == {0, 1, 2, 4, 5}
+    assert all(found[k] == pytest.approx(want[k], abs=1e-12) for k in want)
+    assert any(w for w, *_ in found.values()) and not any(w for k, (w, *_) in found.items() if k[0] == 2)
+
+
 def test_words_are_counted_once_for_all_bins(spark, sf0001):
     plan = reviews.right_closed_bins(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("translate(") == 1
