@@ -259,6 +259,17 @@ def test_surrogates_from_words_equal_those_from_texts(spark, classes):
     assert any(w for w, *_ in found.values()) and not any(w for k, (w, *_) in found.items() if k[0] == 2)
 
 
+def test_masks_drawn_together_are_those_drawn_alone():
+    lengths = [3, 1, 3, 90, 3, 90]
+    drawn = list(surrogate._drawn_texts(range(6), lengths, 250, 5))
+    assert sorted(i for rows, *_ in drawn for i in rows) == list(range(6))
+    assert all(masks.size <= surrogate.DRAWN_TOGETHER for _, masks, _ in drawn)
+    for rows, masks, kept in drawn:
+        for i, own, n in zip(rows, masks, kept):
+            alone, _ = surrogate._deletion_masks([i], lengths[i], 250, 5)
+            assert (own == alone[0]).all() and (own.sum(axis=1) == n).all() and own[0].all() and not own[1:].all(axis=1).any()
+
+
 def test_words_are_counted_once_for_all_bins(spark, sf0001):
     plan = reviews.right_closed_bins(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("translate(") == 1
