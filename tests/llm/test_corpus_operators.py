@@ -14,8 +14,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from glassbox.llm import archives, backoff, leaks, near_copies, outliers, personal, preferences, quality, repeats, tokens
+from glassbox.llm import archives, backoff, documents, leaks, near_copies, outliers, personal, preferences, quality, repeats, tokens
 
 RANDOM = random.Random(7)
 VOCABULARY = [f"w{k}" for k in range(400)]
@@ -98,6 +99,24 @@ def test_near_copies_equal_brute_force(docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 7, 10, 11, 12, 13, 14]
 
 
+def test_texts_without_candidates_are_left_out_before_the_join(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("id_key"), F.xxhash64(-F.col("id")).alias("text_key"), "id")
+    kept = rows.where("id % 20 = 0").union(rows.where("id < 40"))
+    found = [r.id for r in documents.likely_rows(rows, kept).select("id").collect()]
+    assert len(found) == len(set(found)) < 1_100
+    assert {*range(0, 20_000, 20), *range(40)} <= set(found)
+    assert documents.likely_rows(rows, kept.limit(0)).isEmpty()
+
+
+def test_candidates_are_found_without_a_join(capsys, spark):
+    """Copies count as one text, and each text leads to the smallest under each of its nodes."""
+    rows = [(5, [1, 2]), (5, [1, 2]), (3, [1, 7]), (9, [2, 7]), (4, [8]), (6, None)]
+    found = near_copies._candidates(spark.createDataFrame(rows, "text_id long, nodes array<long>"))
+    assert sorted(map(tuple, found.collect())) == [(5, 3), (9, 3), (9, 5)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_large_groups_are_compared_in_cells(monkeypatch, spark):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
     rows = spark.createDataFrame([(k, f"{LONG} {VOCABULARY[k]}") for k in range(30)], "doc_id long, text string")
